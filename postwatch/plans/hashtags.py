@@ -57,15 +57,16 @@ def show_top(trending: DataFrame, k: int = TOP_K, n: int = 20) -> None:
     trending.where(F.col("rank") <= k).orderBy("window_end", "rank").show(n, truncate=False)
 
 
-def trending_hashtags(spark: SparkSession, sf_dir: str, table: str = HASHTAG_TABLE,
+def trending_hashtags(spark: SparkSession, sf_dir: str, table: str | None = None,
                       show: bool = True) -> DataFrame:
-    """Ranked sliding counts of list-A posts, appended by name to ``table`` (created if absent)."""
-    rows = trending_rows(spark, sf_dir)
-    sinks.save_append(rows, table)
+    """Ranked sliding counts of list-A posts, appended by name to the hashtag table (a new
+    database's, unless one is named, created if absent); returns the table's contents."""
+    table = table or f"{scratch_database(spark, 'trending')}.{HASHTAG_TABLE}"
+    sinks.save_append(trending_rows(spark, sf_dir), table)
     saved = spark.table(table)
     if show:
         show_top(saved)
-    return rows
+    return saved
 
 
 def hashtag_rank_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

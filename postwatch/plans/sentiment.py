@@ -15,22 +15,23 @@ from postwatch.plans.common import lexicon_classifier, posts
 from postwatch.sources import sinks
 
 
-def append_rows(rows: DataFrame, table: str = SENTIMENT_TABLE) -> DataFrame:
-    """Create the sentiment table if absent, append ``rows`` by position, return the rows.
-
-    The rows are written once to the checkpoint folder first, so the table write and
-    the returned DataFrame share one computation.
-    """
-    saved = materialize(rows)
+def append_rows(rows: DataFrame, table: str) -> None:
+    """Create the sentiment table if absent and append ``rows`` to it by position."""
     sinks.create_sentiment_table(rows.sparkSession, table)
-    sinks.insert_append(saved, table)
-    return saved
+    sinks.insert_append(rows, table)
+
 
+def sentiment_table(spark: SparkSession, table: str | None, prefix: str) -> str:
+    """The given table, or the sentiment table of a new database for this run."""
+    return table or f"{scratch_database(spark, prefix)}.{SENTIMENT_TABLE}"
 
-def keyword_sentiment(spark: SparkSession, sf_dir: str, table: str = SENTIMENT_TABLE) -> DataFrame:
-    """Label each English post naming exactly one list-A coin; append the rows to the table."""
-    rows = core.keyword_sentiment_rows(posts(spark, sf_dir), lexicon_classifier(spark, sf_dir))
-    return append_rows(rows, table)
+
+def keyword_sentiment(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Label each English post naming exactly one list-A coin; append the rows to the
+    sentiment table (a new database's, unless one is named) and return its contents."""
+    table = sentiment_table(spark, table, "sentiment")
+    append_rows(core.keyword_sentiment_rows(posts(spark, sf_dir), lexicon_classifier(spark, sf_dir)), table)
+    return spark.table(table)
 
 
 def keyword_sentiment_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,11 +39,12 @@ def keyword_sentiment_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return core.keyword_sentiment_rows(posts(spark, sf_dir), lexicon_classifier(spark, sf_dir))
 
 
-def geotagged_keyword_sentiment(spark: SparkSession, sf_dir: str, table: str = SENTIMENT_TABLE) -> DataFrame:
+def geotagged_keyword_sentiment(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """keyword_sentiment over geotagged posts only."""
+    table = sentiment_table(spark, table, "geotagged")
     geotagged = filters.geotagged_filter(posts(spark, sf_dir))
-    rows = core.keyword_sentiment_rows(geotagged, lexicon_classifier(spark, sf_dir))
-    return append_rows(rows, table)
+    append_rows(core.keyword_sentiment_rows(geotagged, lexicon_classifier(spark, sf_dir)), table)
+    return spark.table(table)
 
 
 def sentiment_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
