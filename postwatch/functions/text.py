@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -41,9 +42,30 @@ def mention_pieces(text: Column | str) -> Column:
     return F.split(F.upper(_col(text)), MENTION_SEPARATOR)
 
 
+def _plain_word(w: str) -> bool:
+    return w.isascii() and re.fullmatch(r"[A-Za-z0-9_]+", w) is not None
+
+
 def mentions_any(text: Column | str, words: Iterable[str]) -> Column:
-    """True when some mention piece of text equals an upper-cased watched word; null text is false."""
-    return F.coalesce(F.arrays_overlap(mention_pieces(text), upper_words(words)), F.lit(False))
+    """True when some mention piece of text equals an upper-cased watched word; null text is false.
+
+    Plain ASCII words are found with one scan of the upper-cased text by a regex that
+    asks for a word between non-word characters, which equals comparing the pieces but
+    builds no array. Other words are compared with the pieces themselves.
+    """
+    words = list(words)
+    plain = list(dict.fromkeys(w.upper() for w in words if _plain_word(w)))
+    other = [w for w in words if not _plain_word(w)]
+    conds = []
+    if plain:
+        alternation = "|".join(r"\Q" + w + r"\E" for w in plain)
+        conds.append(F.upper(_col(text)).rlike(rf"(?<![\p{{L}}\p{{N}}_])(?:{alternation})(?![\p{{L}}\p{{N}}_])"))
+    if other:
+        conds.append(F.arrays_overlap(mention_pieces(text), upper_words(other)))
+    if not conds:
+        return F.lit(False)
+    cond = conds[0] if len(conds) == 1 else conds[0] | conds[1]
+    return F.coalesce(cond, F.lit(False))
 
 
 def normalize_tokens(text: Column | str) -> Column:
@@ -53,7 +75,17 @@ def normalize_tokens(text: Column | str) -> Column:
 
 
 def match_keywords(text: Column | str, words: Iterable[str]) -> Column:
-    """Upper-cased watched words among the normalized tokens, in watch-list order, each once."""
+    """Upper-cased watched words among the normalized tokens, in watch-list order, each once.
+
+    For non-empty words the tokens can be cut from the text upper-cased once with '#'
+    removed: that differs from normalize_tokens only in empty pieces, which never
+    equal a non-empty word, and it avoids a per-token lambda.
+    """
+    words = list(words)
+    if all(words):
+        text = _col(text)
+        tokens = F.split(F.upper(F.translate(text, "#", "")), " ")
+        return F.coalesce(F.array_intersect(upper_words(words), tokens), F.array().cast("array<string>"))
     return F.array_intersect(upper_words(words), normalize_tokens(text))
 
 

@@ -84,6 +84,21 @@ class JoinLexiconClassifier:
                 .select("_row", "pos", "length", S.clamp_class(F.col("_sum")).alias("class")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+
+    Sentence scoring is CPU-heavy per row; a scan of a few large row groups would
+    otherwise score everything in a few tasks. Inputs with at least as many partitions
+    as cores (any large input) are returned unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _scored_by_expression(text: Column, classifier) -> Column:
     return F.transform(S.sentence_texts(text), lambda s, i: F.struct(
         i.cast("int").alias("pos"),
@@ -102,6 +117,7 @@ def exploded_sentences(df: DataFrame, text_col: str = "text", keep: list[str] |
 
 def with_scored_sentences(df: DataFrame, classifier, text_col: str = "text") -> DataFrame:
     """Add ``_scored``: array<struct<pos, length, class>> of the text's sentences in order."""
+    df = spread(df)
     if classifier.is_expression:
         return df.withColumn(SCORED, _scored_by_expression(F.col(text_col), classifier))
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
@@ -134,7 +150,7 @@ def with_post_scores(df: DataFrame, classifier, text_col: str = "text") -> DataF
 def with_sentiment(df: DataFrame, classifier, text_col: str = "text", name: str = "sentiment") -> DataFrame:
     """Add only the sentiment label of each row's text."""
     if classifier.is_expression:
-        return (df.withColumn(SCORED, _scored_by_expression(F.col(text_col), classifier))
+        return (spread(df).withColumn(SCORED, _scored_by_expression(F.col(text_col), classifier))
                 .withColumn("_weighted", S.weighted_score(F.col(SCORED)))
                 .withColumn(name, S.sentiment_label(F.col("_weighted")))
                 .drop(SCORED, "_weighted"))
@@ -147,6 +163,7 @@ def classified_sentences(df: DataFrame, classifier, text_col: str = "text",
                          keep: list[str] | None = None) -> DataFrame:
     """One row per sentence with its class: kept columns, pos, length, class."""
     keep = keep or []
+    df = spread(df)
     if classifier.is_expression:
         return (df.select(*keep, F.explode(_scored_by_expression(F.col(text_col), classifier)).alias("_s"))
                 .select(*keep, "_s.pos", "_s.length", "_s.class"))
