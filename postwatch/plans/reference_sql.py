@@ -210,3 +210,14 @@ words AS (SELECT DISTINCT upper(word) AS word FROM watch_words WHERE list_name =
 pieces AS (SELECT post_id, received_at, unnest(list_distinct(string_split_regex(upper(text), '[^\\p{{L}}\\p{{N}}_]+'))) AS word
            FROM posts)
 SELECT pieces.post_id, pieces.received_at, pieces.word FROM pieces JOIN words USING (word)"""
+
+SLIDING_COUNTS_ZEROS_SQL = f"""WITH {_sliding('created_at', mentions('text'))},
+firsts AS (SELECT hashtag, min(epoch_us(ts)) AS f FROM tags WHERE starts_with(hashtag, '#') GROUP BY hashtag),
+ends AS (SELECT unnest(range(epoch_us(TIMESTAMPTZ '2024-03-05 00:00:10+00'),
+                             epoch_us(TIMESTAMPTZ '2024-03-05 00:10:00+00') + 1, 10000000)) AS e),
+grid AS (SELECT ends.e, firsts.hashtag FROM ends JOIN firsts ON firsts.f < ends.e)
+SELECT to_timestamp(grid.e // 1000000) AS window_end, grid.hashtag, coalesce(win.counts, 0) AS counts
+FROM grid LEFT JOIN win ON win.end_us = grid.e AND win.hashtag = grid.hashtag"""
+
+HASHTAG_WINDOW_DISTINCT_SQL = f"""WITH {_sliding('created_at', mentions('text'))}
+SELECT window_end, count(*) AS distinct_hashtags FROM sliding GROUP BY window_end"""

@@ -33,6 +33,7 @@ CASES = [
     (hashtags.top_hashtags, R.TOP_HASHTAGS_SQL),
     (hashtags.trending_rows, R.TRENDING_HASHTAGS_SQL),
     (hashtags.hashtag_rank_summary, R.HASHTAG_RANK_SUMMARY_SQL),
+    (hashtags.sliding_counts_zeros, R.SLIDING_COUNTS_ZEROS_SQL),
     (sentiment.split_sentences, R.SPLIT_SENTENCES_SQL),
     (sentiment.sentence_tokens, R.SENTENCE_TOKENS_SQL),
     (sentiment.classify_lexicon, R.CLASSIFY_LEXICON_SQL),
@@ -56,3 +57,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+def test_distinct_hashtags_within_stated_error(spark, sf_dir, duck):
+    """Estimates per window: within 5% in at least 95% of windows, never beyond 15%, same windows."""
+    approx = {r[0]: r[1] for r in hashtags.hashtag_cardinality_approx(spark, sf_dir).collect()}
+    exact = {r[0].replace(tzinfo=None): r[1] for r in duck.execute(
+        "SELECT timezone('UTC', window_end), distinct_hashtags FROM (" + R.HASHTAG_WINDOW_DISTINCT_SQL + ")").fetchall()}
+    assert set(approx) == set(exact) and exact
+    errors = [abs(approx[w] - exact[w]) / exact[w] for w in exact]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
