@@ -40,3 +40,17 @@ def single_keyword_filter(df: DataFrame, key_col: str = "key_words") -> DataFram
 def has_keyword_filter(df: DataFrame, key_col: str = "key_words") -> DataFrame:
     """Drop rows whose keyword string is empty."""
     return df.where(F.col(key_col) != "")
+
+
+def latest_posts(posts: DataFrame) -> DataFrame:
+    """One row per post id: its latest delivery (latest arrival, then highest retweet count).
+
+    Landed copies and re-deliveries of a post collapse into one row. This is one hash
+    aggregation on the post id with partial aggregation before the shuffle; a post has
+    only a handful of deliveries, so no key is hot.
+    """
+    others = [c for c in posts.columns if c != "post_id"]
+    order = F.struct(F.col("received_at"), F.col("retweet_count"))
+    return (posts.groupBy("post_id")
+            .agg(F.max_by(F.struct(*others), order).alias("_latest"))
+            .select("post_id", *[F.col("_latest").getField(c).alias(c) for c in others]))

@@ -25,6 +25,10 @@ def language_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filters.language_filter(posts(spark, sf_dir))
 
 
+def latest_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return filters.latest_posts(posts(spark, sf_dir))
+
+
 def geotagged_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filters.geotagged_filter(posts(spark, sf_dir))
 

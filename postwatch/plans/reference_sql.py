@@ -221,3 +221,7 @@ FROM grid LEFT JOIN win ON win.end_us = grid.e AND win.hashtag = grid.hashtag"""
 
 HASHTAG_WINDOW_DISTINCT_SQL = f"""WITH {_sliding('created_at', mentions('text'))}
 SELECT window_end, count(*) AS distinct_hashtags FROM sliding GROUP BY window_end"""
+
+LATEST_POSTS_SQL = f"""WITH {POSTS}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC, retweet_count DESC) AS r FROM posts)
+SELECT * EXCLUDE (rid, r) FROM ranked WHERE r = 1"""

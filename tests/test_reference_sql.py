@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from postwatch.plans import hashtags, posts, reference_sql as R, sentiment
-from tests.conftest import assert_same
+from tests.conftest import assert_same, duck_for
 
 CASES = [
     (posts.read_posts, R.READ_POSTS_SQL),
+    (posts.latest_posts, R.LATEST_POSTS_SQL),
     (posts.track_filter, R.TRACK_FILTER_SQL),
     (posts.language_filter, R.LANGUAGE_FILTER_SQL),
     (posts.geotagged_filter, R.GEOTAGGED_FILTER_SQL),
@@ -59,6 +62,19 @@ def test_matches_reference(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
 
 
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    folder = os.path.join(data_dir, "odd")
+    return folder, duck_for(folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_on_odd_rows(spark, odd, job, sql):
+    """The same comparison on a copy of the tables with nulls, repeated rows and repeated keys."""
+    folder, con = odd
+    assert_same(job(spark, folder), con, sql)
+
+
 def test_distinct_hashtags_within_stated_error(spark, sf_dir, duck):
     """Estimates per window: within 5% in at least 95% of windows, never beyond 15%, same windows."""
     approx = {r[0]: r[1] for r in hashtags.hashtag_cardinality_approx(spark, sf_dir).collect()}
