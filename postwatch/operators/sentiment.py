@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postwatch.functions import sentiment as S
 from postwatch.functions.text import utf16_length
+from postwatch.operators.partitioning import spread
 
 # Largest lexicon inlined into the plan as hash sets; larger ones are joined instead.
 MAX_INLINE_LEXICON = 200_000
@@ -84,21 +85,6 @@ class JoinLexiconClassifier:
                 .select("_row", "pos", "length", S.clamp_class(F.col("_sum")).alias("class")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than the cluster has cores.
-
-    Sentence scoring is CPU-heavy per row; a scan of a few large row groups would
-    otherwise score everything in a few tasks. Inputs with at least as many partitions
-    as cores (any large input) are returned unchanged, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _scored_by_expression(text: Column, classifier) -> Column:
     return F.transform(S.sentence_texts(text), lambda s, i: F.struct(
         i.cast("int").alias("pos"),
