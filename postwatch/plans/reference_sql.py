@@ -225,3 +225,49 @@ SELECT window_end, count(*) AS distinct_hashtags FROM sliding GROUP BY window_en
 LATEST_POSTS_SQL = f"""WITH {POSTS}, ranked AS (
   SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC, retweet_count DESC) AS r FROM posts)
 SELECT * EXCLUDE (rid, r) FROM ranked WHERE r = 1"""
+
+_LINES = f"""l AS (
+  SELECT line_id, file_name, line_no, line, trim(line, {WS}) AS t FROM tweet_lines WHERE length(line) > 0),
+j AS (
+  SELECT *, (starts_with(t, '{{') AND ends_with(t, '}}')) AS one_object,
+         CASE WHEN starts_with(t, '{{') AND ends_with(t, '}}') AND json_valid(t) THEN t END AS o
+  FROM l),
+v AS (
+  SELECT *, json_type(o, '$.id') AS id_t, json_type(o, '$.text') AS text_t,
+         CASE WHEN json_type(o, '$.created_at') = 'VARCHAR' THEN json_extract_string(o, '$.created_at') END AS cs
+  FROM j),
+w AS (
+  SELECT *, CASE WHEN regexp_full_match(cs, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z')
+                 THEN try_cast(cs AS TIMESTAMPTZ) END AS created
+  FROM v),
+r AS (
+  SELECT *, CASE WHEN NOT one_object THEN 'not a single JSON object'
+                 WHEN o IS NULL THEN 'malformed JSON'
+                 WHEN id_t IS NULL THEN 'id missing'
+                 WHEN id_t NOT IN ('BIGINT', 'UBIGINT') OR try_cast(json_extract(o, '$.id') AS BIGINT) IS NULL
+                   THEN 'id is not a JSON integer'
+                 WHEN text_t IS NULL THEN 'text missing'
+                 WHEN text_t <> 'VARCHAR' THEN 'text is not a JSON string'
+                 WHEN created IS NULL THEN 'created_at missing or not yyyy-MM-ddTHH:mm:ss[.f]Z' END AS reason
+  FROM w)"""
+
+
+def _json_string(path: str) -> str:
+    return f"CASE WHEN json_type(o, '{path}') = 'VARCHAR' THEN json_extract_string(o, '{path}') END"
+
+
+_NUMBER = "IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+INVALID_TWEET_LINES_SQL = f"WITH {_LINES} SELECT line_id, file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL"
+INGEST_TWEET_LINES_SQL = f"""WITH {_LINES}
+SELECT line_id, json_extract(o, '$.id')::BIGINT AS post_id, created AS created_at,
+       json_extract_string(o, '$.text') AS text, {_json_string('$.lang')} AS lang,
+       {_json_string('$.user.screen_name')} AS screen_name, {_json_string('$.user.location')} AS location,
+       CASE WHEN json_type(o, '$.geo.latitude') {_NUMBER} AND json_type(o, '$.geo.longitude') {_NUMBER}
+            THEN {{'latitude': json_extract(o, '$.geo.latitude')::DOUBLE,
+                  'longitude': json_extract(o, '$.geo.longitude')::DOUBLE}} END AS geo,
+       CASE WHEN json_type(o, '$.entities.hashtags') = 'ARRAY'
+            THEN from_json(json_extract(o, '$.entities.hashtags'), '[{{"text": "VARCHAR"}}]') END AS hashtag_entities,
+       CASE WHEN json_type(o, '$.retweet_count') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(json_extract(o, '$.retweet_count') AS INTEGER) END AS retweet_count
+FROM r WHERE reason IS NULL"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from postwatch.plans import hashtags, posts, reference_sql as R, sentiment
+from postwatch.plans import hashtags, ingest, posts, reference_sql as R, sentiment
 from tests.conftest import assert_same, duck_for
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
     (posts.language_filter, R.LANGUAGE_FILTER_SQL),
     (posts.geotagged_filter, R.GEOTAGGED_FILTER_SQL),
     (posts.nonempty_filter, R.NONEMPTY_FILTER_SQL),
+    (ingest.invalid_tweet_lines, R.INVALID_TWEET_LINES_SQL),
+    (ingest.ingest_tweet_lines, R.INGEST_TWEET_LINES_SQL),
     (posts.post_text, R.POST_TEXT_SQL),
     (posts.keyword_string, R.KEYWORD_STRING_SQL),
     (posts.match_keywords, R.MATCH_KEYWORDS_SQL),
