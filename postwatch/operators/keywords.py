@@ -16,8 +16,14 @@ MAX_BROADCAST_WORDS = 1_000_000
 
 def with_key_words(posts: DataFrame, words: Iterable[str] = WATCH_LIST_A,
                    text_col: str = "text", name: str = "key_words") -> DataFrame:
-    """Add the keyword string: matched upper-case watched words in list order, ', '-joined."""
-    return posts.withColumn(name, X.keyword_string(X.match_keywords(text_col, list(words))))
+    """Add the keyword string: matched upper-case watched words in list order, ', '-joined.
+
+    The column comes out of a one-element ``explode``, so later filters on it (one coin,
+    at least one coin) stay above the generator: Catalyst does not push them down and
+    re-derive the keywords inside each filter condition.
+    """
+    key_words = X.keyword_string(X.match_keywords(text_col, list(words)))
+    return posts.select("*", F.explode(F.array(key_words)).alias(name))
 
 
 def keyword_counts(posts: DataFrame, words: Iterable[str] = WATCH_LIST_A) -> DataFrame:
