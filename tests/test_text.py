@@ -1,4 +1,7 @@
-"""Keyword, mention, word and hashtag rules on small hand-built texts."""
+"""Keyword, mention, word and hashtag rules on small hand-built texts.
+
+Every text below is made up for the test.
+"""
 
 from __future__ import annotations
 
