@@ -49,10 +49,11 @@ class LexiconClassifier:
         one gets the join-based classifier instead.
         """
         rows = lexicon.select("word", "weight").where(F.col("word").isNotNull())
-        if rows.limit(max_entries + 1).count() > max_entries:
+        # One bounded job: at most max_entries + 1 rows ever reach the driver.
+        sample = rows.limit(max_entries + 1).collect()
+        if len(sample) > max_entries:
             return JoinLexiconClassifier(rows)
-        return LexiconClassifier({r["word"]: r["weight"] for r in rows.collect()
-                                  if r["weight"] is not None})
+        return LexiconClassifier({r["word"]: r["weight"] for r in sample if r["weight"] is not None})
 
     def token_weight(self, token: Column) -> Column:
         expr = None
