@@ -1,15 +1,19 @@
 """Exact windowed counts on a stream, late rows included.
 
 ``DeltaLog`` stores each micro-batch's partial counts per (keys, time bucket) under
-``<state>/batch_id=<id>``; a replayed batch overwrites its own folder, so the log holds
-every batch exactly once. A count is the sum over the log, and only the output
-partitions (hours) whose windows a micro-batch touched are recomputed and replaced.
+``<state>/bucket_hour=<UTC hour>/batch_id=<id>``. A replayed batch rewrites only its own
+folders (dynamic partition overwrite), so the log holds every batch exactly once, and
+reading the counts of a few hours lists only those hours' folders, however long the
+stream has run. Only the output partitions (hours) whose windows a micro-batch touched
+are recomputed from the log and replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,29 +34,41 @@ def hour_key(ts: Column) -> Column:
     return window_folder_name(X.floor_to_seconds(ts, 3600))
 
 
+def hour_key_of(hour_us: int) -> str:
+    """The same partition value, for an hour start given in epoch microseconds."""
+    return datetime.fromtimestamp(hour_us / _US, tz=timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
 class DeltaLog:
     """Per-micro-batch partial counts of a stream, keyed by ``keys`` and a time bucket."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], bucket_seconds: int) -> None:
         self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
         self.step = bucket_seconds * _US
+        self.schema: T.StructType | None = None
 
     def write(self, batch: DataFrame, time_col: str, batch_id: int) -> DataFrame:
+        """Log this batch's counts; return them, persisted (the caller unpersists)."""
         us = F.unix_micros(F.col(time_col))
         deltas = (batch.where(F.col(time_col).isNotNull())
                   .groupBy(*self.keys, (us - F.pmod(us, F.lit(self.step))).alias("bucket_us"))
-                  .agg(F.count(F.lit(1)).alias("n")))
-        target = f"{self.path}/batch_id={batch_id}"
-        deltas.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
-    def all(self) -> DataFrame:
-        """Every logged delta, with its batch_id."""
-        return self.spark.read.parquet(self.path)
-
-    def totals(self, lo_us: int | None = None, hi_us: int | None = None) -> DataFrame:
-        """Summed counts per (keys, bucket_us), for buckets in [lo_us, hi_us) when given."""
-        log = self.all()
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .persist())
+        self.schema = T.StructType([f for f in deltas.schema.fields])
+        (deltas.withColumn("bucket_hour", hour_key(F.timestamp_micros("bucket_us")))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket_hour", "batch_id").parquet(self.path))
+        return deltas
+
+    def totals(self, hours: list[int], lo_us: int | None = None, hi_us: int | None = None) -> DataFrame:
+        """Summed counts per (keys, bucket_us) over the buckets of the given hours,
+        limited to [lo_us, hi_us) when given. Only those hours' folders are listed."""
+        glob = f"{self.path}/bucket_hour={{{','.join(hour_key_of(h) for h in hours)}}}"
+        try:
+            log = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(glob)
+        except AnalysisException:
+            log = self.spark.createDataFrame([], self.schema)
         if lo_us is not None:
             log = log.where(F.col("bucket_us") >= lo_us)
         if hi_us is not None:
@@ -60,6 +76,15 @@ class DeltaLog:
         return log.groupBy(*self.keys, "bucket_us").agg(F.sum("n").alias("n"))
 
 
+def _span(lo_us: int, hi_us: int) -> list[int]:
+    """Hour starts from the hour holding lo_us to the hour holding hi_us."""
+    h, last, out = lo_us - lo_us % HOUR_US, hi_us - hi_us % HOUR_US, []
+    while h <= last:
+        out.append(h)
+        h += HOUR_US
+    return out
+
+
 def _hours(df: DataFrame, first: Column, last: Column) -> list[int]:
     """Distinct hour starts (epoch µs) covering [first, last] over the rows of df.
 
@@ -118,18 +143,24 @@ class SlidingWindowSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         deltas = self.log.write(batch, self.time_col, batch_id)
-        first = F.col("bucket_us") + F.lit(self.slide * _US)
-        last = F.col("bucket_us") + F.lit(self.window * _US)
-        hours = _hours(deltas, first, last)
-        if not hours:
-            return
-        lo, hi = _ranges(hours, self.window * _US, 0)
-        panes = self.log.totals(lo, hi).withColumnRenamed("bucket_us", "pane_us")
-        windows = H.windows_from_panes(panes, self.window, self.slide, key=self.key)
-        changed = self.finish(_in_hours(windows, "window_end", hours))
-        self.write(changed)
-        if self.on_changed is not None:
-            self.on_changed(changed)
+        try:
+            first = F.col("bucket_us") + F.lit(self.slide * _US)
+            last = F.col("bucket_us") + F.lit(self.window * _US)
+            hours = _hours(deltas, first, last)
+            if not hours:
+                return
+            span = self.window * _US
+            # Windows ending in hour h need the panes in [h - window, h + 1 hour).
+            needed = sorted({b for h in hours for b in _span(h - span, h)})
+            lo, hi = _ranges(hours, span, 0)
+            panes = self.log.totals(needed, lo, hi).withColumnRenamed("bucket_us", "pane_us")
+            windows = H.windows_from_panes(panes, self.window, self.slide, key=self.key)
+            changed = self.finish(_in_hours(windows, "window_end", hours))
+            self.write(changed)
+            if self.on_changed is not None:
+                self.on_changed(changed)
+        finally:
+            deltas.unpersist()
 
 
 def sliding_counts_table(spark: SparkSession, table: str) -> None:
@@ -214,28 +245,35 @@ class BatchCountSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         deltas = self.log.write(batch, self.time_col, batch_id)
-        log = self.log.all()
-        now = log.agg(F.min("bucket_us").alias("lo"), F.max("bucket_us").alias("hi")).first()
-        before = (log.where(F.col("batch_id") != batch_id)
-                  .agg(F.min("bucket_us").alias("lo"), F.max("bucket_us").alias("hi")).first())
-        if now is None or now["lo"] is None:
+        try:
+            self._update(deltas)
+        finally:
+            deltas.unpersist()
+
+    def _update(self, deltas: DataFrame) -> None:
+        new = deltas.agg(F.min("bucket_us").alias("lo"), F.max("bucket_us").alias("hi")).first()
+        if new is None or new["lo"] is None:
             return
+        # The output already spans the earlier batches: its ends are the earlier bounds.
+        start = F.unix_micros("batch_start")
+        before = self.spark.table(self.table).agg(F.min(start).alias("lo"), F.max(start).alias("hi")).first()
         hours = set(_hours(deltas, F.col("bucket_us"), F.col("bucket_us")))
-        spans = [(now["lo"], now["hi"])] if before is None or before["lo"] is None else [
-            (now["lo"], before["lo"]), (before["hi"], now["hi"])]
-        for a, b in spans:
-            h = a - a % HOUR_US
-            while h <= b:
-                hours.add(h)
-                h += HOUR_US
+        if before is None or before["lo"] is None:
+            lo, hi = new["lo"], new["hi"]
+            hours.update(_span(lo, hi))
+        else:
+            lo, hi = min(new["lo"], before["lo"]), max(new["hi"], before["hi"])
+            hours.update(_span(lo, before["lo"]))
+            hours.update(_span(before["hi"], hi))
         hours = sorted(hours)
         step = self.seconds * _US
-        counts = self.log.totals(*_ranges(hours, 0, 0))
+        counts = self.log.totals(hours)
         dense = self.spark.createDataFrame([(h,) for h in hours], "h long").select(
-            F.explode(F.sequence(F.greatest(F.col("h"), F.lit(now["lo"])),
-                                 F.least(F.col("h") + F.lit(HOUR_US - step), F.lit(now["hi"])),
+            F.explode(F.sequence(F.greatest(F.col("h"), F.lit(lo)),
+                                 F.least(F.col("h") + F.lit(HOUR_US - step), F.lit(hi)),
                                  F.lit(step))).alias("bucket_us"), F.lit(0).cast("bigint").alias("n"))
         merged = (counts.unionByName(dense).groupBy("bucket_us").agg(F.sum("n").alias("posts"))
+                  .where((F.col("bucket_us") >= lo) & (F.col("bucket_us") <= hi))
                   .select(F.timestamp_micros("bucket_us").alias("batch_start"), "posts"))
         merged = _in_hours(merged, "batch_start", hours)
         _overwrite_partitions(merged.withColumn("batch_hour", hour_key(F.col("batch_start"))), self.table)
@@ -260,14 +298,16 @@ class HourlyCountSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         deltas = self.log.write(batch, self.time_col, batch_id)
-        hours = _hours(deltas, F.col("bucket_us"), F.col("bucket_us"))
-        if not hours:
-            return
-        totals = self.log.totals(*_ranges(hours, 0, 0))
-        rows = totals.select(F.timestamp_micros("bucket_us").alias("hour_start"), *self.keys,
-                             F.col("n").alias("posts"))
-        rows = _in_hours(rows, "hour_start", hours)
-        _overwrite_partitions(rows.withColumn("hour_key", hour_key(F.col("hour_start"))), self.table)
+        try:
+            hours = _hours(deltas, F.col("bucket_us"), F.col("bucket_us"))
+            if not hours:
+                return
+            rows = self.log.totals(hours).select(F.timestamp_micros("bucket_us").alias("hour_start"), *self.keys,
+                                                 F.col("n").alias("posts"))
+            rows = _in_hours(rows, "hour_start", hours)
+            _overwrite_partitions(rows.withColumn("hour_key", hour_key(F.col("hour_start"))), self.table)
+        finally:
+            deltas.unpersist()
 
 
 def start_hourly_counts(rows: DataFrame, keys: list[str], table: str, state_path: str, checkpoint: str,
