@@ -126,16 +126,18 @@ def _overwrite_partitions(df: DataFrame, table: str) -> None:
 
 
 class SlidingWindowSink:
-    """foreachBatch sink keeping exact sliding-window counts per key in a table partitioned by hour.
+    """foreachBatch sink keeping exact sliding-window counts per key, replacing what changed.
 
-    ``finish`` turns a recomputed set of windows into the output rows (ranking, renaming);
-    its result must end with the ``window_hour`` partition column.
+    ``finish`` turns a recomputed set of windows into the output rows (ranking, renaming).
+    With ``whole_hours`` every window of each touched hour is recomputed, for outputs
+    partitioned by hour; without it only the windows covering the batch's panes are.
     """
 
     def __init__(self, spark: SparkSession, state_path: str, key: str, time_col: str,
                  finish: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame], None],
                  window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS,
-                 on_changed: Callable[[DataFrame], None] | None = None) -> None:
+                 on_changed: Callable[[DataFrame], None] | None = None, whole_hours: bool = True) -> None:
+        self.whole_hours = whole_hours
         self.log = DeltaLog(spark, state_path, [key], slide_seconds)
         self.key, self.time_col = key, time_col
         self.window, self.slide = window_seconds, slide_seconds
@@ -155,7 +157,14 @@ class SlidingWindowSink:
             lo, hi = _ranges(hours, span, 0)
             panes = self.log.totals(needed, lo, hi).withColumnRenamed("bucket_us", "pane_us")
             windows = H.windows_from_panes(panes, self.window, self.slide, key=self.key)
-            changed = self.finish(_in_hours(windows, "window_end", hours))
+            if self.whole_hours:
+                windows = _in_hours(windows, "window_end", hours)
+            else:
+                # Only the windows that cover one of this batch's panes changed.
+                touched = deltas.select(F.explode(F.sequence(first, last, F.lit(self.slide * _US))).alias("end_us"))
+                windows = windows.join(touched.distinct().select(F.timestamp_micros("end_us").alias("window_end")),
+                                       "window_end", "left_semi")
+            changed = self.finish(windows)
             self.write(changed)
             if self.on_changed is not None:
                 self.on_changed(changed)
@@ -229,7 +238,7 @@ def start_export_per_window(occurrences: DataFrame, path: str, state_path: str,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_end").parquet(path))
 
-    sink = SlidingWindowSink(spark, state_path, "hashtag", "created_at", finish, write)
+    sink = SlidingWindowSink(spark, state_path, "hashtag", "created_at", finish, write, whole_hours=False)
     return _start(occurrences.select("hashtag", "created_at"), sink, checkpoint, trigger, "export_per_window")
 
 

@@ -77,3 +77,13 @@ def test_sliding_and_batch_counts_stream(spark):
                                                        work_path(spark, "ck"), AVAILABLE_NOW))
     assert spark_rows(spark.table(f"{db}.bc").select("batch_start", "posts")) == spark_rows(
         H.batch_counts(all_posts(spark)))
+
+
+def test_per_window_folders_stream(spark):
+    from postwatch.plans.hashtags import TRENDING_SCHEMA
+    from postwatch.sources.sinks import read_per_window
+    out = work_path(spark, "pw")
+    replay(spark, lambda s: rollups.start_export_per_window(core.watched_hashtags(s), out, work_path(spark, "st"),
+                                                            work_path(spark, "ck"), AVAILABLE_NOW))
+    got = read_per_window(spark, out, TRENDING_SCHEMA)
+    assert spark_rows(got) == spark_rows(core.trending_hashtag_rows(all_posts(spark)))
