@@ -62,3 +62,10 @@ def start_ingest(lines: DataFrame, posts_path: str, quarantine_path: str, checkp
     bad = _writer(landing.quarantined_lines(parsed), checkpoint_dir.rstrip("/") + "/quarantine", trigger,
                   "ingest_quarantine").format("parquet").start(quarantine_path)
     return good, bad
+
+
+def start_preview(df: DataFrame, checkpoint: str, rows: int = 10, trigger: dict | None = None,
+                  name: str = "preview") -> StreamingQuery:
+    """Print the first ``rows`` records of every micro-batch to the console."""
+    return (_writer(df, checkpoint, trigger, name).format("console")
+            .option("numRows", str(rows)).option("truncate", "false").start())

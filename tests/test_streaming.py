@@ -87,3 +87,18 @@ def test_per_window_folders_stream(spark):
                                                             work_path(spark, "ck"), AVAILABLE_NOW))
     got = read_per_window(spark, out, TRENDING_SCHEMA)
     assert spark_rows(got) == spark_rows(core.trending_hashtag_rows(all_posts(spark)))
+
+
+def test_preview_runs_each_batch(spark):
+    """The console preview consumes every micro-batch (its printout goes to the JVM's stdout)."""
+    seen = []
+
+    def start(stream):
+        q = jobs.start_preview(stream.select("post_id", "text"), ckpt, 2, AVAILABLE_NOW)
+        seen.append(q)
+        return q
+
+    ckpt = work_path(spark, "ck")
+    replay(spark, start)
+    rows = sum(p["numInputRows"] for q in seen for p in q.recentProgress)
+    assert rows == len(FIRST) + len(SECOND) and all(q.exception() is None for q in seen)
