@@ -61,6 +61,6 @@ class ModelClassifier:
     def __init__(self, model: PipelineModel) -> None:
         self.model = model
 
-    def classify(self, sentences: DataFrame) -> DataFrame:
-        """(_row, pos, sentence, length) -> (_row, pos, length, class)."""
-        return predict(self.model, sentences, "class").select("_row", "pos", "length", "class")
+    def classify_rows(self, rows: DataFrame) -> DataFrame:
+        """Add ``class`` to rows holding a ``sentence`` column; a per-row map, other columns kept."""
+        return predict(self.model, rows, "class")

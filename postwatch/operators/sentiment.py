@@ -69,21 +69,25 @@ class LexiconClassifier:
 
 
 class JoinLexiconClassifier:
-    """The lexicon rule for a lexicon too large to inline: tokens joined to words."""
+    """The lexicon rule for a lexicon too large to inline: tokens joined to words.
+
+    Classes are computed once per distinct sentence text (a sentence's class depends on
+    its text only) and joined back on the text; AQE splits a hot sentence on the big side.
+    """
 
     is_expression = False
 
     def __init__(self, lexicon: DataFrame) -> None:
         self._lexicon = lexicon.select(F.col("word").alias("_token"), F.col("weight").alias("_weight"))
 
-    def classify(self, sentences: DataFrame) -> DataFrame:
-        """(_row, pos, sentence, length) -> (_row, pos, length, class)."""
-        tokens = sentences.select("_row", "pos", "length",
-                                  F.explode_outer(S.sentence_tokens("sentence")).alias("_token"))
-        weighted = tokens.join(self._lexicon, "_token", "left")
-        return (weighted.groupBy("_row", "pos")
-                .agg(F.first("length").alias("length"), F.sum("_weight").alias("_sum"))
-                .select("_row", "pos", "length", S.clamp_class(F.col("_sum")).alias("class")))
+    def classify_rows(self, rows: DataFrame) -> DataFrame:
+        """Add ``class`` to rows holding a ``sentence`` column; other columns are kept."""
+        texts = rows.select("sentence").where(F.col("sentence").isNotNull()).distinct()
+        tokens = texts.select("sentence", F.explode(S.sentence_tokens("sentence")).alias("_token"))
+        sums = (tokens.join(self._lexicon, "_token")
+                .groupBy("sentence").agg(F.sum("_weight").alias("_sum")))
+        return (rows.join(sums, "sentence", "left")
+                .withColumn("class", S.clamp_class(F.col("_sum"))).drop("_sum"))
 
 
 def _scored_by_expression(text: Column, classifier) -> Column:
@@ -107,14 +111,20 @@ def with_scored_sentences(df: DataFrame, classifier, text_col: str = "text") ->
     df = spread(df)
     if classifier.is_expression:
         return df.withColumn(SCORED, _scored_by_expression(F.col(text_col), classifier))
+    # One row per sentence (and one for a post without any), carrying the post's columns,
+    # then one regrouping by a row id. The id is assigned and consumed in a single
+    # lineage branch, so every sentence of a row carries the same id, even on a retry.
+    columns = df.columns
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = exploded_sentences(keyed, text_col, keep=["_row"])
-    classified = classifier.classify(exploded)
-    per_row = (classified.groupBy("_row")
-               .agg(F.sort_array(F.collect_list(F.struct("pos", "length", "class"))).alias(SCORED)))
-    return (keyed.join(per_row, "_row", "left")
-            .withColumn(SCORED, F.coalesce(F.col(SCORED),
-                                           F.array().cast("array<struct<pos:int,length:int,class:int>>")))
+    exploded = (keyed.select("*", F.posexplode_outer(S.sentence_texts(text_col)).alias("pos", "sentence"))
+                .withColumn("_has", F.col("sentence").isNotNull())
+                .withColumn("sentence", F.coalesce(F.col("sentence"), F.lit("")))
+                .withColumn("pos", F.col("pos").cast("int"))
+                .withColumn("length", utf16_length("sentence")))
+    classified = classifier.classify_rows(exploded)
+    entry = F.when(F.col("_has"), F.struct("pos", "length", F.col("class").cast("int").alias("class")))
+    return (classified.groupBy("_row")
+            .agg(*[F.first(c).alias(c) for c in columns], F.sort_array(F.collect_list(entry)).alias(SCORED))
             .drop("_row"))
 
 
@@ -154,9 +164,5 @@ def classified_sentences(df: DataFrame, classifier, text_col: str = "text",
     if classifier.is_expression:
         return (df.select(*keep, F.explode(_scored_by_expression(F.col(text_col), classifier)).alias("_s"))
                 .select(*keep, "_s.pos", "_s.length", "_s.class"))
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = exploded_sentences(keyed, text_col, keep=["_row", *keep])
-    classified = classifier.classify(exploded.select("_row", "pos", "sentence", "length"))
-    return (exploded.select("_row", "pos", *keep)
-            .join(classified, ["_row", "pos"])
-            .select(*keep, "pos", "length", "class"))
+    exploded = exploded_sentences(df, text_col, keep=keep)
+    return classifier.classify_rows(exploded).select(*keep, "pos", "length", F.col("class").cast("int").alias("class"))

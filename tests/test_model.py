@@ -32,3 +32,14 @@ def test_fit_save_load_and_score(spark, sf_dir):
     scored = {r.post_id: r for r in with_post_scores(posts, M.ModelClassifier(loaded)).collect()}
     assert scored[2].sentences == 0 and scored[2].sentiment == "NOT_UNDERSTOOD" and scored[3].main == -1
     assert scored[1].sentences == 2 and 0 <= scored[1].main <= 4
+
+
+def test_model_classes_every_sentence(spark, sf_dir):
+    from postwatch.operators.sentiment import classified_sentences, exploded_sentences
+    from postwatch.plans.common import posts
+    fitted = M.fit(read_table(spark, sf_dir, "sentence_labels"))
+    rows = posts(spark, sf_dir).select("post_id", "text")
+    got = classified_sentences(rows, M.ModelClassifier(fitted), keep=["post_id"])
+    want = exploded_sentences(rows, keep=["post_id"])
+    assert got.count() == want.count()
+    assert got.where("class IS NULL OR class < 0 OR class > 4").count() == 0

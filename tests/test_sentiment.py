@@ -91,3 +91,17 @@ def test_weighted_lies_between_classes(spark, sentences):
     w = df.select(S.weighted_score(F.col("s"))).first()[0]
     classes = [c for c, _ in sentences]
     assert min(classes) - 1e-9 <= w <= max(classes) + 1e-9
+
+
+def test_join_lexicon_matches_inline_on_a_whole_table(spark, sf_dir):
+    from postwatch.plans.common import posts
+    from postwatch.sources.tables import read_table
+    lexicon = read_table(spark, sf_dir, "lexicon")
+    cols = ["post_id", "sentences", "weighted", "average", "main", "sentiment"]
+    rows = posts(spark, sf_dir).select("post_id", "text")
+    a = with_post_scores(rows, LexiconClassifier.from_table(lexicon)).select(*cols)
+    b = with_post_scores(rows, LexiconClassifier.from_table(lexicon, max_entries=10)).select(*cols)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(tuple, classified_sentences(rows, LexiconClassifier.from_table(lexicon, max_entries=10),
+                                                  keep=["post_id"]).collect())) == sorted(
+        map(tuple, classified_sentences(rows, LexiconClassifier.from_table(lexicon), keep=["post_id"]).collect()))
