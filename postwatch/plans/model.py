@@ -6,7 +6,6 @@ import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postwatch.config import ensure_checkpoint_dir
 from postwatch.operators import model as M

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postwatch.config import WATCH_LIST_A
 from postwatch.functions import text as X
