@@ -17,15 +17,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from postwatch.llm.words import groups
+from postwatch.llm.words import small
 
 VOCABULARY = "word_bpe_49k.json"
 # Words up to this many symbols merge by repeated scans; longer ones through a heap.
 SHORT_WORD = 64
-# Encoded words, and runs of them with punctuation, remembered by each worker process.
+# Encoded words, and runs of them with punctuation, remembered by each worker process; the
+# frequent ones come early.
 REMEMBERED = 400_000
-# Characters of text encoded into one output batch.
-BATCH_CHARS = 1_000_000
 _NO_RANK = 1 << 30
 
 
@@ -62,20 +61,20 @@ class Encoder(dict):
         self.last = [self.ids[c + self.suffix] for c in _byte_symbols()]
 
     def __missing__(self, run: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        out = self[run] = tuple(chain.from_iterable(map(self._word, self.words(run))))
+        out = tuple(chain.from_iterable(map(self._word, self.words(run))))
+        if len(self) < REMEMBERED:
+            self[run] = out
         return out
 
     def _word(self, word: str) -> tuple[int, ...]:
         if (known := self.known.get(word)) is not None:
             return known
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         data = word.encode("utf-8", "replace")
         parts = [self.inner[b] for b in data]
         parts[-1] = self.last[data[-1]]
-        out = self.known[word] = tuple((self._scan if len(parts) <= SHORT_WORD else self._heap)(parts))
+        out = tuple((self._scan if len(parts) <= SHORT_WORD else self._heap)(parts))
+        if len(self.known) < REMEMBERED:
+            self.known[word] = out
         return out
 
     def _scan(self, parts: list[int]) -> list[int]:
@@ -166,8 +165,9 @@ def _received(broadcast, key) -> _Shared:
     return out
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The token ids of every whole text: doc_id, ids.
+def encode(docs: DataFrame, vocabulary: str | None = None, with_decoded: bool = False, id_col: str = "doc_id",
+           text_col: str = "text") -> DataFrame:
+    """The token ids of every whole text: doc_id, ids, and ``decoded``, the ids decoded again, if asked for.
 
     ``vocabulary`` is the path of the vocabulary file on the machine that starts the job; by default
     ``word_bpe_49k.json`` in ``TOKENIZER_DIR``. Strings of special tokens in a text become these tokens.
@@ -177,18 +177,16 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(shared)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in groups(texts, BATCH_CHARS):
-                ids = [pa.array(coder.encode(t), pa.int32()) for t in texts[a:b]]
-                offsets = [0]
-                for x in ids:
-                    offsets.append(offsets[-1] + len(x))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(ids))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], lists], ["doc_id", "ids"])
+        for batch in small(batches):
+            ids = [coder.encode(text.as_py()) for text in batch.column("text")]
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))}
+            if with_decoded:
+                columns["decoded"] = pa.array(map(coder.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInArrow(run, schema + ", decoded string" * with_decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -200,12 +198,9 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(shared)
-        for batch in batches:
-            step = 256
-            for a in range(0, batch.num_rows, step):
-                part = batch.slice(a, step)
-                texts = [coder.decode(x.values.to_pylist()) if x.is_valid else "" for x in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        for batch in small(batches):
+            texts = [coder.decode(x.values.to_pylist()) if x.is_valid else "" for x in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")

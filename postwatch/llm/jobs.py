@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    coded = bpe.decode(bpe.encode(_documents(spark, folder)))
+    coded = bpe.encode(_documents(spark, folder), with_decoded=True)
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from postwatch.config import materialize
 from postwatch.llm.components import components
 from postwatch.llm.tables import gather, id_filter, in_filter, pack
-from postwatch.llm.words import groups, mix, shingle_sets
+from postwatch.llm.words import groups, mix, shingle_sets, small
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -63,7 +63,7 @@ def _profile(docs: DataFrame, k: int) -> DataFrame:
         schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()),
                             ("sketch", pa.list_(pa.int64())), ("counts", pa.binary())])
         counts = np.zeros(1 << FREQUENCY_BITS, np.uint32)
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for i, s in _sets(batch, k):
                 counts[_slots(s)] += 1
@@ -96,7 +96,7 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[n
 def _postings(docs: DataFrame, k: int, percent: int, frequency) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
-        for batch in batches:
+        for batch in small(batches):
             tokens, nodes, needs, at = [np.zeros(0, _U)], [], [], []
             for _, s in _sets(batch, k):
                 if len(s):
@@ -128,7 +128,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFr
     wanted = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             keep = in_filter(wanted.value, batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
             part = batch.filter(pa.array(keep))
             found = [s for _, s in _sets(part, k)]
@@ -137,7 +137,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFr
                  pa.array([s.tobytes() for s in found], pa.binary())], ["id", "node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             good = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)

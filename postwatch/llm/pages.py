@@ -17,32 +17,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from postwatch.config import materialize
+from postwatch.llm.fmindex import sorted_suffixes
 from postwatch.llm.html_blocks import ARTICLE, FURNITURE, text_blocks
 from postwatch.llm.passages import covered_windows, removed_words
-from postwatch.llm.fmindex import sorted_suffixes
+from postwatch.llm.words import small
 
 # Words that a run must have to count as boilerplate.
 MIN_RUN = 8
-BATCH_ROWS = 512
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
     """page_id, url, host, text (of the article, null without one), around (words outside), open (their kinds)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(a, BATCH_ROWS)
-                rows = []
-                for html in part.column("html"):
-                    blocks = text_blocks(html.as_py())
-                    article = [t for k, t in blocks if k == ARTICLE]
-                    around = [(k, t) for k, t in blocks if k != ARTICLE]
-                    rows.append(("\n".join(article) if article else None, "\n".join(t for _, t in around),
-                                 [] if article else [k != FURNITURE for k, _ in around]))
-                text, outside, kept = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.select(["page_id", "url", "host"]).columns, pa.array(text, pa.string()), pa.array(outside, pa.string()),
-                     pa.array(kept, pa.list_(pa.bool_()))], ["page_id", "url", "host", "text", "around", "open"])
+        for batch in small(batches):
+            rows = []
+            for html in batch.column("html"):
+                blocks = text_blocks(html.as_py())
+                article = [t for k, t in blocks if k == ARTICLE]
+                around = [(k, t) for k, t in blocks if k != ARTICLE]
+                rows.append(("\n".join(article) if article else None, "\n".join(t for _, t in around),
+                             [] if article else [k != FURNITURE for k, _ in around]))
+            text, outside, kept = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["page_id", "url", "host"]).columns, pa.array(text, pa.string()), pa.array(outside, pa.string()),
+                 pa.array(kept, pa.list_(pa.bool_()))], ["page_id", "url", "host", "text", "around", "open"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.mapInArrow(run, f"page_id {kind}, url string, host string, text string, around string, open array<boolean>")
@@ -83,7 +81,7 @@ def main_text(pages: DataFrame, min_run: int = MIN_RUN, id_col: str = "page_id",
     covered = covered_windows(streams, min_run, on_several_pages)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = []
             for text, around, kept, starts, windows in zip(*(batch.column(c) for c in ("text", "around", "open", "starts", "windows"))):
                 if text.is_valid:

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, functions as F
 from postwatch.config import materialize
 from postwatch.llm.fmindex import FMIndex
 from postwatch.llm.tables import id_filter, in_filter
-from postwatch.llm.words import groups, run_hashes, word_hashes
+from postwatch.llm.words import groups, run_hashes, small, word_hashes
 
 WINDOW = 13
 ANCHOR = 6
 # Documents sharing an anchor from which on its windows are dealt one by one.
 HOT_DOCUMENTS = 10_000
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 400_000
 
 
 class _Words:
@@ -54,7 +54,7 @@ class _Words:
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
     """The distinct anchors of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts, salts = batch.column("text").to_pylist(), batch.column("salt").to_numpy().view(np.uint64)
             for a, b in groups(texts):
                 words = _Words(texts[a:b], salts[a:b], window)
@@ -70,7 +70,7 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
 def _pieces(docs: DataFrame, window: int, shared, hot) -> DataFrame:
     """Runs of windows around one place of a shared anchor: doc_id, start, shard_key, words (32-bit codes)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts, ids = batch.column("text").to_pylist(), batch.column("doc_id")
             salts = batch.column("salt").to_numpy().view(np.uint64)
             for a, b in groups(texts):
@@ -139,20 +139,17 @@ def _searched(pieces: DataFrame, window: int, search: Search) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         size = 0
-        for batch in batches:
-            step = 4096
-            for a in range(0, batch.num_rows, step):
-                part = batch.slice(a, step)
-                bulk = pa.compute.sum(pa.compute.binary_length(part.column("words"))).as_py() // 4
-                if size + bulk > SHARD_WORDS:
-                    # Shards are cut between keys, so equal windows stay together.
-                    key = part.column("shard_key").to_numpy()
-                    cut = int(np.argmax(key != waiting[-1].column("shard_key")[-1].as_py())) if waiting else 0
-                    if waiting and key[cut] != waiting[-1].column("shard_key")[-1].as_py():
-                        yield shard(pa.Table.from_batches([*waiting, part.slice(0, cut)]))
-                        waiting, size, part = [], 0, part.slice(cut)
-                waiting.append(part)
-                size += bulk
+        for part in small(batches, 4096):
+            bulk = pa.compute.sum(pa.compute.binary_length(part.column("words"))).as_py() // 4
+            if size + bulk > SHARD_WORDS:
+                # Shards are cut between keys, so equal windows stay together.
+                key = part.column("shard_key").to_numpy()
+                cut = int(np.argmax(key != waiting[-1].column("shard_key")[-1].as_py())) if waiting else 0
+                if waiting and key[cut] != waiting[-1].column("shard_key")[-1].as_py():
+                    yield shard(pa.Table.from_batches([*waiting, part.slice(0, cut)]))
+                    waiting, size, part = [], 0, part.slice(cut)
+            waiting.append(part)
+            size += bulk
         if waiting:
             yield shard(pa.Table.from_batches(waiting))
 
@@ -204,7 +201,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, hot_documents: int = H
     covered = covered_windows(named, window, first_holders, hot_documents)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts, starts, windows = (batch.column(c) for c in ("text", "starts", "windows"))
             for a, b in groups(texts.to_pylist()):
                 rows = []

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from postwatch.llm.words import GROUP_BYTES, character_grams, groups, run_hashes, word_hashes
+from postwatch.llm.words import character_grams, groups, run_hashes, small, word_hashes
 
 BUCKET_BITS = 18
 GRAMS = (3, 4)
@@ -110,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
 
 def _scores(texts: list[str | None], table: np.ndarray) -> np.ndarray:
     out = [np.zeros(0)]
-    for a, b in groups(texts, GROUP_BYTES // 2):
+    for a, b in groups(texts):
         found, at = features(texts[a:b])
         total = np.concatenate(([0.0], np.cumsum(table[found], dtype=np.float64)))
         out.append((total[at[1:]] - total[at[:-1]]) / np.maximum(1, np.diff(at)))
@@ -126,7 +126,7 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             scores = pa.array(_scores(batch.column("text").to_pylist(), shared.value))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
@@ -138,7 +138,7 @@ def keep_good(docs: DataFrame, weights: np.ndarray, least: float = 0.5, text_col
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield batch.filter(pa.array(_scores(batch.column(text_col).to_pylist(), shared.value) >= least))
 
     return docs.mapInArrow(run, docs.schema)

@@ -35,10 +35,11 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     It takes 8 MB for any input. With very many ids it lets more rows pass, never fewer.
     """
     def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(1 << FILTER_BITS, bool)
+        bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
         for frame in frames:
-            bits[_slots(frame.iloc[:, 0].to_numpy())] = True
-        yield pd.DataFrame({"bits": [pack(np.packbits(bits))]})
+            at = _slots(frame.iloc[:, 0].to_numpy())
+            np.bitwise_or.at(bits, at >> 3, (128 >> (at & 7)).astype(np.uint8))
+        yield pd.DataFrame({"bits": [pack(bits)]})
 
     return gather(ids.mapInPandas(mark, "bits binary"), "uint8", 1 << (FILTER_BITS - 3), np.bitwise_or)
 

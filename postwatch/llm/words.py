@@ -10,9 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # Texts are hashed in groups of about this many bytes, which bounds the working memory.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 250_000
+# Rows taken from an Arrow batch at a time.
+BATCH_ROWS = 256
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -148,3 +151,10 @@ def groups(texts: Sequence[str | None], limit: int = GROUP_BYTES) -> Iterator[tu
         size += n + 1
     if size:
         yield begin, len(texts)
+
+
+def small(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of a few rows, so that only these are unpacked at a time."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, rows):
+            yield batch.slice(a, rows)
