@@ -26,7 +26,7 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
 class FMIndex:
     """Finds all places of many word sequences at once, going backward one word at a time.
 
-    ``text`` holds codes from 0 up. Suffixes are sorted by ``depth`` codes, the longest sequence that may be
+    ``text`` holds codes from 0 up and ends with a 0; no sequence that is searched may hold one. Suffixes are sorted by ``depth`` codes, the longest sequence that may be
     searched. The text itself is not kept: only one bit per code and level, with block counts.
     """
 

@@ -105,6 +105,9 @@ def character_grams(texts: Sequence[str | None], n: int) -> tuple[np.ndarray, np
     space = _SPACE[data]
     for j in range(1, n - 1):
         inside &= ~space[j : j + len(inside)]
+    # A run that began at the end of one text would reach into the next.
+    ends = begins[1:] - 1
+    inside[ends[ends < len(inside)]] = False
     at = np.flatnonzero(inside)
     return (sums[at + n] - sums[at]) * down[at] * _U(_STEP), np.searchsorted(at, begins)
 
