@@ -149,7 +149,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFr
     x = found.select(F.col("id").alias("a"), F.col("node").alias("node_a"), F.col("shingles").alias("x"))
     y = found.select(F.col("id").alias("b"), F.col("node").alias("node_b"), F.col("shingles").alias("y"))
     both = pairs.join(x, ["a", "node_a"]).join(y, ["b", "node_b"]).select("a", "b", "x", "y")
-    return materialize(both.mapInArrow(compare, "a long, b long").distinct())
+    links = materialize(both.mapInArrow(compare, "a long, b long").distinct())
+    wanted.unpersist()
+    return links
 
 
 def _end(name: str) -> Column:
@@ -180,6 +182,7 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
     postings = _postings(docs, k, percent, frequency)
     shared = postings.groupBy("token").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
     shared = materialize(postings.join(shared.select("token", "lead"), "token").groupBy("token", "node", "lead").agg(F.first("matches").alias("matches")))
+    frequency.unpersist()
 
     # Each node against the leading node of each of its shared shingles.
     a, b = nodes.alias("a"), nodes.alias("b")
@@ -188,9 +191,9 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
     stars = stars.select(_end("a"), _end("b"), F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
     links = _verified(docs, stars, k, percent)
 
-    # Nodes linked with the same leader need no comparison with each other.
-    label = links.groupBy("a").agg(F.min("b").alias("label"))
-    known = nodes.join(label, nodes["id"] == label["a"], "left").select("node", "id", "n", "sketch", F.coalesce("label", "id").alias("label"))
+    # Nodes that are already connected need no comparison with each other.
+    label = components(links).toDF("member", "label")
+    known = nodes.join(label, nodes["id"] == label["member"], "left").select("node", "id", "n", "sketch", F.coalesce("label", "id").alias("label"))
     entries = shared.select("token", "node", "matches").join(known, "node")
     main = entries.groupBy("token", "label").count().groupBy("token").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
@@ -203,7 +206,7 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
                          F.least("a.matches", "b.matches").alias("needed"))
     cross = cross.groupBy("low", "high").agg(F.count(F.lit(1)).alias("found"), F.first("needed").alias("needed")).where("found >= needed")
     cross = cross.select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.node").alias("node_a"), F.col("high.node").alias("node_b"))
-    links = links.union(_verified(docs, cross, k, percent))
+    links = label.union(_verified(docs, cross, k, percent))
 
     found = components(links)
     placed = nodes.join(found, nodes["id"] == found["node"], "left").select(nodes["node"], F.coalesce("component", "id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -17,11 +18,18 @@ def pack(table: np.ndarray) -> bytes:
 
 
 def gather(df: DataFrame, dtype: str, size: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Merge the packed tables in the only column of ``df`` pairwise on the executors."""
-    def unpack(row) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(row[0]), dtype)
-
-    return df.rdd.map(unpack).treeAggregate(np.zeros(size, dtype), merge, merge)
+    """Merge the packed tables in the only column of ``df`` in two steps on the executors; one comes back."""
+    def unpack(table: bytes) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(table), dtype)
+
+    def both(a: bytes, b: bytes) -> bytes:
+        return pack(merge(unpack(a), unpack(b)))
+
+    tables = df.rdd
+    fan = max(1, math.isqrt(tables.getNumPartitions()))
+    tables = tables.mapPartitionsWithIndex(lambda i, rows: ((i % fan, bytes(row[0])) for row in rows)).reduceByKey(both, fan)
+    found = tables.map(lambda pair: (0, pair[1])).reduceByKey(both, 1).values().collect()
+    return unpack(found[0]) if found else np.zeros(size, dtype)
 
 
 def _slots(ids: np.ndarray) -> np.ndarray:
