@@ -1,7 +1,10 @@
-"""Stateless streaming jobs: read landed files as a stream, write with exactly-once sinks."""
+"""Stateless streaming jobs: read landed files as a stream, append each micro-batch exactly once."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,14 +21,39 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return writer.queryName(name) if name else writer
 
 
-def start_table_append(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                       name: str | None = None) -> StreamingQuery:
-    """Append every micro-batch to ``table`` (created if absent) with the file sink's commit log.
+def _unchanged(batch: DataFrame) -> DataFrame:
+    return batch
+
+
+def _writer_id(checkpoint: str) -> str:
+    """Names a stream by its checkpoint, which numbers its batches."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def start_table_append(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, name: str | None = None,
+                       rows: Callable[[DataFrame], DataFrame] = _unchanged) -> StreamingQuery:
+    """Append ``rows`` of every micro-batch to ``table`` (created if absent), each exactly once.
 
-    The commit log lives in the table folder, so the table should be fed by this stream
-    only: a batch append to the same folder is not in the log and is not read back.
+    Batch jobs and other streams may fill the same table. ``rows`` runs on plain DataFrames, so it may join,
+    aggregate or use a fitted model.
     """
-    return _writer(df, checkpoint, trigger, name).toTable(table)
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        rows(spark.createDataFrame([], df.schema)).write.format("parquet").saveAsTable(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.insert_once(rows(batch), table, _writer_id(checkpoint), batch_id)
+
+    return _writer(df, checkpoint, trigger, name).foreachBatch(write).start()
+
+
+def start_files_append(df: DataFrame, path: str, file_format: str, checkpoint: str, trigger: dict | None = None,
+                       name: str | None = None, rows: Callable[[DataFrame], DataFrame] = _unchanged) -> StreamingQuery:
+    """Append ``rows`` of every micro-batch to a folder that batch jobs may fill as well, each exactly once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_once(rows(batch), path, file_format, _writer_id(checkpoint), batch_id)
+
+    return _writer(df, checkpoint, trigger, name).foreachBatch(write).start()
 
 
 def start_stream_to_table(posts: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -35,32 +63,31 @@ def start_stream_to_table(posts: DataFrame, table: str, checkpoint: str, trigger
 
 def start_posts_files(posts: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write flat posts as Parquet files, exactly once."""
-    return _writer(posts, checkpoint, trigger, "read_posts").format("parquet").start(path)
+    return start_files_append(posts, path, "parquet", checkpoint, trigger, "read_posts")
 
 
 def start_keyword_sentiment(posts: DataFrame, classifier, table: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """keyword_sentiment on a stream: each micro-batch's rows appended to ``table``."""
+    """keyword_sentiment on a stream: each micro-batch's rows appended to ``table``, with any classifier."""
     sinks.create_sentiment_table(posts.sparkSession, table)
-    rows = core.keyword_sentiment_rows(posts, classifier)
-    return start_table_append(rows, table, checkpoint, trigger, "keyword_sentiment")
+    return start_table_append(posts, table, checkpoint, trigger, "keyword_sentiment",
+                              lambda batch: core.keyword_sentiment_rows(batch, classifier))
 
 
 def start_enriched_export(posts: DataFrame, classifier, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Enriched JSON-lines records of list-B posts, appended to ``path`` exactly once."""
-    rows = core.enriched_export_rows(posts, classifier)
-    return _writer(rows, checkpoint, trigger, "enriched_export").format("json").start(path)
+    """Enriched JSON-lines records of list-B posts, appended to ``path`` exactly once, with any classifier."""
+    return start_files_append(posts, path, "json", checkpoint, trigger, "enriched_export",
+                              lambda batch: core.enriched_export_rows(batch, classifier))
 
 
 def start_ingest(lines: DataFrame, posts_path: str, quarantine_path: str, checkpoint_dir: str,
                  trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two file-sink queries over the same landed lines: typed posts and the quarantine."""
+    """Two queries over the same landed lines: typed posts and the quarantine."""
     parsed = landing.parse_tweet_lines(lines)
-    good = _writer(landing.typed_posts(parsed), checkpoint_dir.rstrip("/") + "/posts", trigger,
-                   "ingest_posts").format("parquet").start(posts_path)
-    bad = _writer(landing.quarantined_lines(parsed), checkpoint_dir.rstrip("/") + "/quarantine", trigger,
-                  "ingest_quarantine").format("parquet").start(quarantine_path)
+    base = checkpoint_dir.rstrip("/")
+    good = start_files_append(landing.typed_posts(parsed), posts_path, "parquet", base + "/posts", trigger, "ingest_posts")
+    bad = start_files_append(landing.quarantined_lines(parsed), quarantine_path, "parquet", base + "/quarantine", trigger, "ingest_quarantine")
     return good, bad
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 from postwatch.config import scratch_database, work_path
 from postwatch.operators import hashtags as H
 from postwatch.operators.sentiment import LexiconClassifier
 from postwatch.plans import core
+from postwatch.sources import sinks
 from postwatch.sources.tables import TWEETS_SCHEMA, read_posts_stream, to_posts
 from postwatch.streaming import jobs, rollups
 from tests.conftest import spark_rows
@@ -102,3 +104,36 @@ def test_preview_runs_each_batch(spark):
     replay(spark, start)
     rows = sum(p["numInputRows"] for q in seen for p in q.recentProgress)
     assert rows == len(FIRST) + len(SECOND) and all(q.exception() is None for q in seen)
+
+
+def _posts_stream(spark, path, rows):
+    spark.createDataFrame(rows, "id long, text string").write.mode("append").parquet(path)
+    return spark.readStream.schema("id long, text string").parquet(path)
+
+
+def test_stream_and_batches_share_a_table_and_a_folder(spark, tmp_path):
+    table, folder = "shared_by_stream_and_batch", str(tmp_path / "json")
+    first, last = ([(i, "x")] for i in (1, 9))
+    spark.createDataFrame(first, "id long, text string").write.format("parquet").saveAsTable(table)
+    spark.createDataFrame(first, "id long, text string").write.json(folder)
+    stream = _posts_stream(spark, str(tmp_path / "in"), [(2, "y"), (3, "z")])
+    now = {"availableNow": True}
+    jobs.start_table_append(stream, table, str(tmp_path / "c1"), now).awaitTermination()
+    jobs.start_files_append(stream, folder, "json", str(tmp_path / "c2"), now).awaitTermination()
+    spark.createDataFrame(last, "id long, text string").write.insertInto(table)
+    spark.createDataFrame(last, "id long, text string").write.mode("append").json(folder)
+    for found in (spark.table(table), spark.read.schema("id long").json(folder)):
+        assert sorted(r.id for r in found.collect()) == [1, 2, 3, 9]
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_replayed_batch_neither_loses_nor_doubles_rows(spark, tmp_path):
+    folder, batch = str(tmp_path / "out"), spark.range(100).repartition(4)
+    sinks.append_once(batch, folder, "parquet", "s", 0)
+    # As after a stop in the middle of the moves: two finished files are still waiting.
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-"))[:2]:
+        os.rename(f"{folder}/{name}", f"{folder}/_waiting/s/0/{name}")
+    assert spark.read.parquet(folder).count() < 100
+    for _ in range(2):
+        sinks.append_once(batch, folder, "parquet", "s", 0)
+    assert sorted(r.id for r in spark.read.parquet(folder).collect()) == list(range(100))
