@@ -6,7 +6,7 @@ frequent, its prefix is lengthened, and correspondingly more shared shingles are
 is verified.
 
 Large groups of near copies would still give a pair for every two members. So each member is first
-compared with one leading node per shared shingle, which links most of a group. Then only pairs between
+compared with a few leading nodes per shared shingle, which links most of a group. Then only pairs between
 nodes that are not linked that way are generated. A parity sketch of each set gives a lower bound of the
 difference of two sets and drops hopeless pairs inside that join. No pair that may be similar is skipped.
 """
@@ -31,6 +31,8 @@ SKETCH_WORDS = 8  # of 64 bits each
 MAX_MATCHES = 16
 # Cost of verifying a pair, in units of reading one more entry of a shingle's list.
 VERIFY_COST = 20.0
+# A shingle's leading nodes are the least under each of these bit flips: its least, its greatest and others between.
+LEADS = [0, -1, *(int(x) for x in mix(np.arange(1, 15, dtype=np.uint64)).view(np.int64))]
 
 _U = np.uint64
 
@@ -180,13 +182,15 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
     nodes = materialize(nodes)
 
     postings = _postings(docs, k, percent, frequency)
-    shared = postings.groupBy("token").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    shared = materialize(postings.join(shared.select("token", "lead"), "token").groupBy("token", "node", "lead").agg(F.first("matches").alias("matches")))
+    leads = [F.min(F.col("node").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in LEADS]
+    leads = postings.groupBy("token").agg(F.array_distinct(F.array(*leads)).alias("leads")).where("size(leads) > 1")
+    shared = materialize(postings.join(leads, "token").groupBy("token", "node").agg(
+        F.first("matches").alias("matches"), F.first("leads").alias("leads")))
     frequency.unpersist()
 
-    # Each node against the leading node of each of its shared shingles.
+    # Each node against the leading nodes of each of its shared shingles.
     a, b = nodes.alias("a"), nodes.alias("b")
-    stars = shared.where("node != lead").select(F.col("node").alias("member"), "lead").distinct()
+    stars = shared.select(F.col("node").alias("member"), F.explode("leads").alias("lead")).where("member != lead").distinct()
     stars = stars.join(a, F.col("member") == F.col("a.node")).join(b, F.col("lead") == F.col("b.node")).where(_may_link(percent))
     stars = stars.select(_end("a"), _end("b"), F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
     links = _verified(docs, stars, k, percent)
