@@ -182,15 +182,15 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
     nodes = materialize(nodes)
 
     postings = _postings(docs, k, percent, frequency)
-    leads = [F.min(F.col("node").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in LEADS]
-    leads = postings.groupBy("token").agg(F.array_distinct(F.array(*leads)).alias("leads")).where("size(leads) > 1")
-    shared = materialize(postings.join(leads, "token").groupBy("token", "node").agg(
-        F.first("matches").alias("matches"), F.first("leads").alias("leads")))
+    shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = materialize(postings.join(shared.select("token"), "token").groupBy("token", "node").agg(F.first("matches").alias("matches")))
     frequency.unpersist()
 
     # Each node against the leading nodes of each of its shared shingles.
     a, b = nodes.alias("a"), nodes.alias("b")
-    stars = shared.select(F.col("node").alias("member"), F.explode("leads").alias("lead")).where("member != lead").distinct()
+    leads = [F.min(F.col("node").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in LEADS]
+    leads = shared.groupBy("token").agg(F.array_distinct(F.array(*leads)).alias("leads"))
+    stars = shared.join(leads, "token").select(F.col("node").alias("member"), F.explode("leads").alias("lead")).where("member != lead").distinct()
     stars = stars.join(a, F.col("member") == F.col("a.node")).join(b, F.col("lead") == F.col("b.node")).where(_may_link(percent))
     stars = stars.select(_end("a"), _end("b"), F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
     links = _verified(docs, stars, k, percent)
