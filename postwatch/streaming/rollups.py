@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,12 +62,10 @@ class DeltaLog:
 
     def totals(self, hours: list[int], lo_us: int | None = None, hi_us: int | None = None) -> DataFrame:
         """Summed counts per (keys, bucket_us) over the buckets of the given hours,
-        limited to [lo_us, hi_us) when given. Only those hours' folders are listed."""
+        limited to [lo_us, hi_us) when given. Only those hours' folders are listed; at least
+        one exists, since the hours include those of the batch just logged."""
         glob = f"{self.path}/bucket_hour={{{','.join(hour_key_of(h) for h in hours)}}}"
-        try:
-            log = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(glob)
-        except AnalysisException:
-            log = self.spark.createDataFrame([], self.schema)
+        log = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(glob)
         if lo_us is not None:
             log = log.where(F.col("bucket_us") >= lo_us)
         if hi_us is not None:
