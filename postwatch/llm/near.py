@@ -7,8 +7,8 @@ is verified.
 
 Large groups of near copies would still give a pair for every two members. So each member is first
 compared with a few leading nodes per shared shingle, which links most of a group. Then only pairs between
-nodes that are not linked that way are generated. A parity sketch of each set gives a lower bound of the
-difference of two sets and drops hopeless pairs inside that join. No pair that may be similar is skipped.
+nodes that are not linked that way are generated. Parity sketches of each set give a lower bound of the
+difference of two sets and drop hopeless pairs inside that join. No pair that may be similar is skipped.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENCY_BITS = 20
 SKETCH_WORDS = 8  # of 64 bits each
+# Independent sketches of a set. Two elements in one cell hide each other, but rarely in every sketch.
+SKETCHES = 4
 MAX_MATCHES = 16
 # Cost of verifying a pair, in units of reading one more entry of a shingle's list.
 VERIFY_COST = 20.0
@@ -43,9 +45,11 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parities of the set's elements in hashed cells: each element two sets don't share flips one bit."""
-    cells = (shingles * _U(0xA0761D6478BD642F)) >> _U(55)
-    odd = np.bincount(cells.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    """Parities of the set's elements in hashed cells: each element two sets don't share flips one bit a sketch."""
+    size = 64 * SKETCH_WORDS
+    mixed = shingles * _U(0xA0761D6478BD642F)
+    cells = [((mixed >> _U(55 - 9 * i)) % _U(size)).astype(np.int64) + i * size for i in range(SKETCHES)]
+    odd = np.bincount(np.concatenate(cells), minlength=SKETCHES * size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -114,13 +118,16 @@ def _postings(docs: DataFrame, k: int, percent: int, frequency) -> DataFrame:
     return docs.mapInArrow(run, "token long, node long, matches int")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether nodes a and b can reach the similarity, by their set sizes and sketches."""
-    differ = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+def _may_link(percent: int, sketches: int) -> Column:
+    """Whether nodes a and b can reach the similarity, by their set sizes and first ``sketches`` sketches."""
     sizes = F.col("a.n") + F.col("b.n")
     close = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    # |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|) wherever the similarity is at least t.
-    return close & ((100 + percent) * differ <= (100 - percent) * sizes)
+    for first in range(0, sketches * SKETCH_WORDS, SKETCH_WORDS):
+        differ = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i]))
+                      for i in range(first, first + SKETCH_WORDS)), F.lit(0))
+        # |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|) wherever the similarity is at least t.
+        close &= (100 + percent) * differ <= (100 - percent) * sizes
+    return close
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -187,24 +194,26 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
     frequency.unpersist()
 
     # Each node against the leading nodes of each of its shared shingles.
-    a, b = nodes.alias("a"), nodes.alias("b")
+    brief = nodes.withColumn("sketch", F.slice("sketch", 1, SKETCH_WORDS))
+    a, b = brief.alias("a"), brief.alias("b")
     leads = [F.min(F.col("node").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in LEADS]
     leads = shared.groupBy("token").agg(F.array_distinct(F.array(*leads)).alias("leads"))
     stars = shared.join(leads, "token").select(F.col("node").alias("member"), F.explode("leads").alias("lead")).where("member != lead").distinct()
-    stars = stars.join(a, F.col("member") == F.col("a.node")).join(b, F.col("lead") == F.col("b.node")).where(_may_link(percent))
+    stars = stars.join(a, F.col("member") == F.col("a.node")).join(b, F.col("lead") == F.col("b.node")).where(_may_link(percent, 1))
     stars = stars.select(_end("a"), _end("b"), F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
     links = _verified(docs, stars, k, percent)
 
     # Nodes that are already connected need no comparison with each other.
     label = components(links).toDF("member", "label")
-    known = nodes.join(label, nodes["id"] == label["member"], "left").select("node", "id", "n", "sketch", F.coalesce("label", "id").alias("label"))
+    known = nodes.join(label, nodes["id"] == label["member"], "left").select("node", "id", F.coalesce("label", "id").alias("label"))
     entries = shared.select("token", "node", "matches").join(known, "node")
     main = entries.groupBy("token", "label").count().groupBy("token").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    entries = materialize(entries.join(main.select("token", "main"), "token"))
+    entries = entries.join(main.select("token", "main"), "token")
+    entries = materialize(entries.join(nodes.select("node", "n", "sketch"), "node"))
     a, b = entries.where("label != main").alias("a"), entries.alias("b")
     once = (F.col("b.label") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
-    cross = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.label") != F.col("b.label")) & once & _may_link(percent))
+    cross = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.label") != F.col("b.label")) & once & _may_link(percent, SKETCHES))
     low, high = F.struct(F.col("a.id"), F.col("a.node")), F.struct(F.col("b.id"), F.col("b.node"))
     cross = cross.select(F.least(low, high).alias("low"), F.greatest(low, high).alias("high"),
                          F.least("a.matches", "b.matches").alias("needed"))
