@@ -29,10 +29,11 @@ PERCENT = 80
 FREQUENCY_BITS = 20
 SKETCH_WORDS = 8  # of 64 bits each
 # Independent sketches of a set. Two elements in one cell hide each other, but rarely in every sketch.
-SKETCHES = 4
+SKETCHES = 2
 MAX_MATCHES = 16
-# Cost of verifying a pair, in units of reading one more entry of a shingle's list.
-VERIFY_COST = 20.0
+# Cost of a pair that shares a shingle, in units of reading one more entry of its list. It is low since sketches
+# rule out most pairs, while every further shared shingle repeats the pair.
+VERIFY_COST = 1.0
 # A shingle's leading nodes are the least under each of these bit flips: its least, its greatest and others between.
 LEADS = [0, -1, *(int(x) for x in mix(np.arange(1, 15, dtype=np.uint64)).view(np.int64))]
 
