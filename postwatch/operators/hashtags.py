@@ -87,6 +87,19 @@ def top_hashtags(counts: DataFrame, k: int = TOP_K, partition: str = "window_end
     return rank_hashtags(counts, partition, name).where(F.col("rank") <= k)
 
 
+def print_top(trending: DataFrame, k: int = TOP_K) -> None:
+    """Print the k best-ranked hashtags of every window, one line a window, earliest first.
+
+    Lines come to the driver one partition at a time, so any number of windows can be shown.
+    """
+    top = trending.where(F.col("rank") <= k).groupBy("window_end").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "popular_hashtag_name", "counts"))).alias("top"))
+    shown = F.transform("top", lambda t: F.concat(t["rank"], F.lit(". "), t["popular_hashtag_name"], F.lit(" ("), t["counts"], F.lit(")")))
+    lines = top.orderBy("window_end").select(F.concat_ws("  ", F.col("window_end").cast("string"), shown).alias("line"))
+    for row in lines.toLocalIterator():
+        print(row["line"])
+
+
 def sliding_counts_zeros(occurrences: DataFrame, first_end: str, last_end: str,
                          time_col: str = "created_at", window_seconds: int = WINDOW_SECONDS,
                          slide_seconds: int = SLIDE_SECONDS) -> DataFrame:

@@ -52,11 +52,6 @@ def trending_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return core.trending_hashtag_rows(posts(spark, sf_dir), WATCH_LIST_A)
 
 
-def show_top(trending: DataFrame, k: int = TOP_K, n: int = 20) -> None:
-    """Print the first rows of the windows' top-k, earliest windows first."""
-    trending.where(F.col("rank") <= k).orderBy("window_end", "rank").show(n, truncate=False)
-
-
 def trending_hashtags(spark: SparkSession, sf_dir: str, table: str | None = None,
                       show: bool = True) -> DataFrame:
     """Ranked sliding counts of list-A posts, appended by name to the hashtag table (a new
@@ -65,7 +60,7 @@ def trending_hashtags(spark: SparkSession, sf_dir: str, table: str | None = None
     sinks.save_append(trending_rows(spark, sf_dir), table)
     saved = spark.table(table)
     if show:
-        show_top(saved)
+        H.print_top(saved, TOP_K)
     return saved
 
 

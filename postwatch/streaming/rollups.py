@@ -4,8 +4,8 @@
 ``<state>/bucket_hour=<UTC hour>/batch_id=<id>``. A replayed batch rewrites only its own
 folders (dynamic partition overwrite), so the log holds every batch exactly once, and
 reading the counts of a few hours lists only those hours' folders, however long the
-stream has run. Only the output partitions (hours) whose windows a micro-batch touched
-are recomputed from the log and replaced.
+stream has run. Only the output partitions (blocks of one window length, or hours) that a
+micro-batch touched are recomputed from the log and replaced.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postwatch.config import SLIDE_SECONDS, WINDOW_SECONDS
 from postwatch.functions import text as X
 from postwatch.operators import hashtags as H
+from postwatch.operators.hashtags import print_top
 from postwatch.sources.sinks import window_folder_name
 from postwatch.streaming.jobs import DEFAULT_TRIGGER
 
@@ -60,16 +61,11 @@ class DeltaLog:
          .partitionBy("bucket_hour", "batch_id").parquet(self.path))
         return deltas
 
-    def totals(self, hours: list[int], lo_us: int | None = None, hi_us: int | None = None) -> DataFrame:
-        """Summed counts per (keys, bucket_us) over the buckets of the given hours,
-        limited to [lo_us, hi_us) when given. Only those hours' folders are listed; at least
+    def totals(self, hours: list[int]) -> DataFrame:
+        """Summed counts per (keys, bucket_us) over the buckets of the given hours. Only those hours' folders are listed; at least
         one exists, since the hours include those of the batch just logged."""
         glob = f"{self.path}/bucket_hour={{{','.join(hour_key_of(h) for h in hours)}}}"
         log = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(glob)
-        if lo_us is not None:
-            log = log.where(F.col("bucket_us") >= lo_us)
-        if hi_us is not None:
-            log = log.where(F.col("bucket_us") < hi_us)
         return log.groupBy(*self.keys, "bucket_us").agg(F.sum("n").alias("n"))
 
 
@@ -101,43 +97,34 @@ def _in_hours(df: DataFrame, ts_col: str, hours: list[int]) -> DataFrame:
             .join(F.broadcast(chosen), F.col("_h") == F.col("h"), "left_semi").drop("_h"))
 
 
-def _ranges(hours: list[int], before_us: int, after_us: int) -> tuple[int, int]:
-    return hours[0] - before_us, hours[-1] + HOUR_US + after_us
+def _overwrite_partitions(df: DataFrame, table: str, key: str) -> None:
+    """Replace only the partitions (values of ``key``) that ``df`` holds.
 
-
-def _overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions ``df`` holds.
-
-    ``insertInto`` reads the overwrite mode from the session, not from writer options.
-    Inside ``foreachBatch`` the session is the stream's own clone, so the setting does
-    not leak to other queries; it is restored anyway.
+    The overwrite mode belongs to this one statement, so it neither depends on the session's
+    setting nor changes it for other writers.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    rows = df.select(*df.sparkSession.table(table).columns).hint("rebalance", key)
+    df.sparkSession.sql(f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}",
+                        rows=rows)
 
 
 class SlidingWindowSink:
     """foreachBatch sink keeping exact sliding-window counts per key, replacing what changed.
 
-    ``finish`` turns a recomputed set of windows into the output rows (ranking, renaming).
-    With ``whole_hours`` every window of each touched hour is recomputed, for outputs
-    partitioned by hour; without it only the windows covering the batch's panes are.
+    ``finish`` turns a recomputed set of windows into the output rows (ranking, renaming). The
+    output is partitioned by blocks of ``block_seconds`` of window ends (one window length by
+    default), and every window of a touched block is recomputed. ``on_changed`` receives the
+    rows of only those windows whose counts changed.
     """
 
     def __init__(self, spark: SparkSession, state_path: str, key: str, time_col: str,
                  finish: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame], None],
                  window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS,
-                 on_changed: Callable[[DataFrame], None] | None = None, whole_hours: bool = True) -> None:
-        self.whole_hours = whole_hours
+                 on_changed: Callable[[DataFrame], None] | None = None, block_seconds: int | None = None) -> None:
         self.log = DeltaLog(spark, state_path, [key], slide_seconds)
         self.key, self.time_col = key, time_col
         self.window, self.slide = window_seconds, slide_seconds
+        self.block = block_seconds or window_seconds
         self.finish, self.write, self.on_changed = finish, write, on_changed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -145,42 +132,55 @@ class SlidingWindowSink:
         try:
             first = F.col("bucket_us") + F.lit(self.slide * _US)
             last = F.col("bucket_us") + F.lit(self.window * _US)
-            hours = _hours(deltas, first, last)
+            # A touched block's windows reach one window back from its start, and up to its end.
+            reach = (self.window + self.block) * _US
+            hours = _hours(deltas, first - F.lit(reach), last + F.lit(self.block * _US))
             if not hours:
                 return
-            span = self.window * _US
-            # Windows ending in hour h need the panes in [h - window, h + 1 hour).
-            needed = sorted({b for h in hours for b in _span(h - span, h)})
-            lo, hi = _ranges(hours, span, 0)
-            panes = self.log.totals(needed, lo, hi).withColumnRenamed("bucket_us", "pane_us")
+            ends = deltas.select(F.explode(F.sequence(first, last, F.lit(self.slide * _US))).alias("end_us"))
+            ends = ends.distinct().select(F.timestamp_micros("end_us").alias("window_end"))
+            blocks = ends.select(X.floor_to_seconds("window_end", self.block).alias("_block")).distinct()
+            # Only the panes that lie in a touched block's reach are fanned out to windows.
+            step, start = self.block * _US, F.unix_micros("_block")
+            back = -(-self.window // self.block) * step
+            feeding = blocks.select(F.explode(F.sequence(start - F.lit(back), start, F.lit(step))).alias("_feeds")).distinct()
+            panes = self.log.totals(hours).withColumnRenamed("bucket_us", "pane_us")
+            panes = panes.withColumn("_feeds", F.col("pane_us") - F.pmod("pane_us", F.lit(step)))
+            panes = panes.join(feeding, "_feeds", "left_semi").drop("_feeds")
             windows = H.windows_from_panes(panes, self.window, self.slide, key=self.key)
-            if self.whole_hours:
-                windows = _in_hours(windows, "window_end", hours)
-            else:
-                # Only the windows that cover one of this batch's panes changed.
-                touched = deltas.select(F.explode(F.sequence(first, last, F.lit(self.slide * _US))).alias("end_us"))
-                windows = windows.join(touched.distinct().select(F.timestamp_micros("end_us").alias("window_end")),
-                                       "window_end", "left_semi")
-            changed = self.finish(windows)
-            self.write(changed)
-            if self.on_changed is not None:
-                self.on_changed(changed)
+            windows = windows.withColumn("_block", X.floor_to_seconds("window_end", self.block))
+            rows = self.finish(windows.join(blocks, "_block", "left_semi").drop("_block"))
+            if self.on_changed is None:
+                self.write(rows)
+                return
+            rows = rows.persist()
+            try:
+                self.write(rows)
+                self.on_changed(rows.join(ends, "window_end", "left_semi"))
+            finally:
+                rows.unpersist()
         finally:
             deltas.unpersist()
 
 
+def _create_table(spark: SparkSession, table: str, columns: str, key: str) -> None:
+    """Create a table partitioned by ``key``, or check that the one there has this layout."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {key} STRING) USING parquet PARTITIONED BY ({key})")
+    wanted = T.StructType.fromDDL(f"{columns}, {key} STRING").names
+    if spark.table(table).columns != wanted:
+        raise ValueError(f"{table} has another layout; this stream needs a table of its own with {', '.join(wanted)}")
+
+
 def sliding_counts_table(spark: SparkSession, table: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (window_end TIMESTAMP, hashtag STRING, counts BIGINT, "
-              "window_hour STRING) USING parquet PARTITIONED BY (window_hour)")
+    _create_table(spark, table, "window_end TIMESTAMP, hashtag STRING, counts BIGINT", "window_block")
 
 
 def trending_table(spark: SparkSession, table: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (popular_hashtag_name STRING, counts BIGINT, "
-              "window_end TIMESTAMP, rank INT, window_hour STRING) USING parquet PARTITIONED BY (window_hour)")
+    _create_table(spark, table, "popular_hashtag_name STRING, counts BIGINT, window_end TIMESTAMP, rank INT", "window_block")
 
 
-def _with_hour(df: DataFrame) -> DataFrame:
-    return df.withColumn("window_hour", hour_key(F.col("window_end")))
+def _with_block(df: DataFrame) -> DataFrame:
+    return df.withColumn("window_block", window_folder_name(X.floor_to_seconds("window_end", WINDOW_SECONDS)))
 
 
 def _start(stream: DataFrame, sink, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -195,8 +195,8 @@ def start_sliding_counts(occurrences: DataFrame, table: str, state_path: str, ch
     sliding_counts_table(spark, table)
     sink = SlidingWindowSink(
         spark, state_path, "hashtag", time_col,
-        finish=lambda w: _with_hour(w.select("window_end", "hashtag", "counts")),
-        write=lambda df: _overwrite_partitions(df, table))
+        finish=lambda w: _with_block(w.select("window_end", "hashtag", "counts")),
+        write=lambda df: _overwrite_partitions(df, table, "window_block"))
     return _start(occurrences.select("hashtag", time_col), sink, checkpoint, trigger, "sliding_counts")
 
 
@@ -208,15 +208,15 @@ def start_trending_hashtags(occurrences: DataFrame, table: str, state_path: str,
 
     def finish(w: DataFrame) -> DataFrame:
         ranked = H.rank_hashtags(w)
-        return _with_hour(ranked.select(F.col("hashtag").alias("popular_hashtag_name"), "counts",
+        return _with_block(ranked.select(F.col("hashtag").alias("popular_hashtag_name"), "counts",
                                         "window_end", "rank"))
 
     def show(changed: DataFrame) -> None:
         if show_top:
-            changed.where(F.col("rank") <= show_top).orderBy("window_end", "rank").show(20, truncate=False)
+            print_top(changed, show_top)
 
     sink = SlidingWindowSink(spark, state_path, "hashtag", "created_at", finish,
-                             write=lambda df: _overwrite_partitions(df, table), on_changed=show)
+                             write=lambda df: _overwrite_partitions(df, table, "window_block"), on_changed=show)
     return _start(occurrences.select("hashtag", "created_at"), sink, checkpoint, trigger, "trending_hashtags")
 
 
@@ -235,7 +235,7 @@ def start_export_per_window(occurrences: DataFrame, path: str, state_path: str,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_end").parquet(path))
 
-    sink = SlidingWindowSink(spark, state_path, "hashtag", "created_at", finish, write, whole_hours=False)
+    sink = SlidingWindowSink(spark, state_path, "hashtag", "created_at", finish, write, block_seconds=SLIDE_SECONDS)
     return _start(occurrences.select("hashtag", "created_at"), sink, checkpoint, trigger, "export_per_window")
 
 
@@ -246,8 +246,7 @@ class BatchCountSink:
                  seconds: int = 10) -> None:
         self.spark, self.table, self.time_col, self.seconds = spark, table, time_col, seconds
         self.log = DeltaLog(spark, state_path, [], seconds)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (batch_start TIMESTAMP, posts BIGINT, batch_hour STRING) "
-                  "USING parquet PARTITIONED BY (batch_hour)")
+        _create_table(spark, table, "batch_start TIMESTAMP, posts BIGINT", "batch_hour")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         deltas = self.log.write(batch, self.time_col, batch_id)
@@ -260,9 +259,12 @@ class BatchCountSink:
         new = deltas.agg(F.min("bucket_us").alias("lo"), F.max("bucket_us").alias("hi")).first()
         if new is None or new["lo"] is None:
             return
-        # The output already spans the earlier batches: its ends are the earlier bounds.
+        # The output already spans the earlier batches: its ends, in its first and last partition, are the earlier bounds.
         start = F.unix_micros("batch_start")
-        before = self.spark.table(self.table).agg(F.min(start).alias("lo"), F.max(start).alias("hi")).first()
+        parts = self.spark.sql(f"SHOW PARTITIONS {self.table}").agg(F.min("partition"), F.max("partition")).first()
+        edges = [p.partition("=")[2] for p in parts if p]
+        before = (self.spark.table(self.table).where(F.col("batch_hour").isin(edges))
+                  .agg(F.min(start).alias("lo"), F.max(start).alias("hi")).first())
         hours = set(_hours(deltas, F.col("bucket_us"), F.col("bucket_us")))
         if before is None or before["lo"] is None:
             lo, hi = new["lo"], new["hi"]
@@ -282,7 +284,7 @@ class BatchCountSink:
                   .where((F.col("bucket_us") >= lo) & (F.col("bucket_us") <= hi))
                   .select(F.timestamp_micros("bucket_us").alias("batch_start"), "posts"))
         merged = _in_hours(merged, "batch_start", hours)
-        _overwrite_partitions(merged.withColumn("batch_hour", hour_key(F.col("batch_start"))), self.table)
+        _overwrite_partitions(merged.withColumn("batch_hour", hour_key(F.col("batch_start"))), self.table, "batch_hour")
 
 
 def start_batch_counts(posts: DataFrame, table: str, state_path: str, checkpoint: str,
@@ -299,8 +301,7 @@ class HourlyCountSink:
         self.table, self.keys, self.time_col = table, keys, time_col
         self.log = DeltaLog(spark, state_path, keys, 3600)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (hour_start TIMESTAMP, {cols}, posts BIGINT, "
-                  "hour_key STRING) USING parquet PARTITIONED BY (hour_key)")
+        _create_table(spark, table, f"hour_start TIMESTAMP, {cols}, posts BIGINT", "hour_key")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         deltas = self.log.write(batch, self.time_col, batch_id)
@@ -311,7 +312,7 @@ class HourlyCountSink:
             rows = self.log.totals(hours).select(F.timestamp_micros("bucket_us").alias("hour_start"), *self.keys,
                                                  F.col("n").alias("posts"))
             rows = _in_hours(rows, "hour_start", hours)
-            _overwrite_partitions(rows.withColumn("hour_key", hour_key(F.col("hour_start"))), self.table)
+            _overwrite_partitions(rows.withColumn("hour_key", hour_key(F.col("hour_start"))), self.table, "hour_key")
         finally:
             deltas.unpersist()
 

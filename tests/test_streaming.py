@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.sql import functions as F
+
 from postwatch.config import scratch_database, work_path
 from postwatch.operators import hashtags as H
 from postwatch.operators.sentiment import LexiconClassifier
@@ -31,9 +34,9 @@ SECOND = [tweet(4, 400, 401, "bitcoin #a. Great!"), tweet(5, -172800, 402, "ethe
           tweet(4, 400, 401, "bitcoin #a. Great!"), tweet(6, 15, 700, "iota late #b")]
 
 
-def replay(spark, start):
+def replay(spark, start, deliveries=(FIRST, SECOND)):
     landing = work_path(spark, "landing")
-    for k, rows in enumerate((FIRST, SECOND)):
+    for k, rows in enumerate(deliveries):
         spark.createDataFrame(rows, TWEETS_SCHEMA).write.parquet(f"{landing}/chunk-{k}")
         q = start(read_posts_stream(spark, f"{landing}/*"))
         q.processAllAvailable()
@@ -81,6 +84,39 @@ def test_sliding_and_batch_counts_stream(spark):
         H.batch_counts(all_posts(spark)))
 
 
+def test_trending_stream_rewrites_and_shows_only_what_changed(spark, capsys):
+    table = f"{scratch_database(spark, 't')}.trending"
+    state, ckpt = work_path(spark, "st"), work_path(spark, "ck")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    before = set()
+
+    def files():
+        return {(r.window_block, r.f) for r in
+                spark.table(table).select("window_block", F.input_file_name().alias("f")).distinct().collect()}
+
+    def start(stream):
+        rollups.trending_table(spark, table)
+        before.update(files())
+        capsys.readouterr()
+        return rollups.start_trending_hashtags(core.watched_hashtags(stream), table, state, ckpt, AVAILABLE_NOW)
+
+    replay(spark, start, (SECOND, FIRST))
+    # The last delivery's watched posts lie in the first ten seconds: windows that end from 00:00:10 to 00:05:00.
+    rewritten = {block for block, _ in before - files()}
+    assert len(rewritten) == 2 and len({block for block, _ in before}) > 2
+    lines = capsys.readouterr().out.splitlines()
+    assert [line[:19] for line in lines] == [str((T0 + timedelta(seconds=s)).replace(tzinfo=None)) for s in range(10, 301, 10)]
+    assert lines[0].endswith("  1. #a (2)  2. #b (1)")
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
+def test_trending_stream_refuses_a_table_of_another_layout(spark):
+    table = f"{scratch_database(spark, 't')}.trending"
+    spark.sql(f"CREATE TABLE {table} (popular_hashtag_name STRING, counts BIGINT) USING parquet")
+    with pytest.raises(ValueError, match="another layout"):
+        rollups.trending_table(spark, table)
+
+
 def test_per_window_folders_stream(spark):
     from postwatch.plans.hashtags import TRENDING_SCHEMA
     from postwatch.sources.sinks import read_per_window
