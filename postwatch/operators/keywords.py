@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from postwatch.config import WATCH_LIST_A
 from postwatch.functions import text as X
 
-# Largest watch list broadcast to every task; beyond it, a shuffle join is planned.
-MAX_BROADCAST_WORDS = 1_000_000
-
 
 def with_key_words(posts: DataFrame, words: Iterable[str] = WATCH_LIST_A,
                    text_col: str = "text", name: str = "key_words") -> DataFrame:
@@ -50,18 +47,15 @@ def keyword_counts(posts: DataFrame, words: Iterable[str] = WATCH_LIST_A) -> Dat
     return rows.dropDuplicates(["word"]).select("word", "posts", "only_posts")
 
 
-def watch_list_matches(posts: DataFrame, words: DataFrame,
-                       max_broadcast: int = MAX_BROADCAST_WORDS) -> DataFrame:
+def watch_list_matches(posts: DataFrame, words: DataFrame) -> DataFrame:
     """(post_id, received_at, word) for every post and distinct upper-cased word it mentions.
 
     Each post's distinct mention pieces are exploded and equi-joined to the word list.
-    The list is broadcast only after its size is checked; a larger list is joined
-    with a shuffle on the word, which AQE splits if one word is hot.
+    Spark broadcasts the list if its bytes allow it; a larger list is joined with a
+    shuffle on the word, which AQE splits if one word is hot.
     """
     vocab = words.select(F.upper("word").alias("word")).where(F.col("word").isNotNull()).distinct()
     pieces = posts.select(
         "post_id", "received_at",
         F.explode(F.array_distinct(X.mention_pieces("text"))).alias("word"))
-    if vocab.limit(max_broadcast + 1).count() <= max_broadcast:
-        vocab = F.broadcast(vocab)
     return pieces.join(vocab, "word").select("post_id", "received_at", "word")
