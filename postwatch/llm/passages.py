@@ -67,8 +67,22 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("text", "salt").mapInArrow(run, "anchor long")
 
 
+def _first_votes(windows: np.ndarray, text: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """The votes that each window gets from its text: none where the text held the window before."""
+    order = np.lexsort((windows, text))
+    again = (windows[order[1:]] == windows[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    out = votes[text]
+    out[order[1:][again]] = 0
+    return out
+
+
 def _pieces(docs: DataFrame, window: int, shared, hot) -> DataFrame:
-    """Runs of windows around one place of a shared anchor: doc_id, start, shard_key, words (32-bit codes)."""
+    """Runs of windows around one place of a shared anchor: doc_id, start, shard_key, words (32-bit codes).
+
+    Where ``docs`` has votes, also the votes for each window, and need.
+    """
+    voted = "votes" in docs.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             texts, ids = batch.column("text").to_pylist(), batch.column("doc_id")
@@ -87,15 +101,20 @@ def _pieces(docs: DataFrame, window: int, shared, hot) -> DataFrame:
                 last = np.append(first[1:], len(use))[: len(first)] - 1
                 codes = (words.hashes >> np.uint64(32)).astype(np.uint32).tobytes()
                 runs = [codes[4 * x : 4 * (y + window)] for x, y in zip(begin[first].tolist(), begin[last].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(text[first] + a)), pa.array((begin - words.at[text])[first].astype(np.int32)),
-                     pa.array(key[first]), pa.array(runs, pa.binary())], ["doc_id", "start", "shard_key", "words"])
+                columns = {"doc_id": ids.take(pa.array(text[first] + a)), "start": pa.array((begin - words.at[text])[first].astype(np.int32)),
+                           "shard_key": pa.array(key[first]), "words": pa.array(runs, pa.binary())}
+                if voted:
+                    votes = _first_votes(run_hashes(words.hashes, window)[begin], text, batch.column("votes").to_numpy()[a:b])
+                    columns["votes"] = pa.ListArray.from_arrays(pa.array(np.append(first, len(use)).astype(np.int32)), pa.array(votes))
+                    columns["need"] = batch.column("need").take(pa.array(text[first] + a))
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.mapInArrow(run, "doc_id long, start int, shard_key long, words binary")
+    return docs.mapInArrow(run, "doc_id long, start int, shard_key long, words binary" + ", votes array<long>, need long" * voted)
 
 
 # Finds for every window the smallest document that holds it. Gets the codes of a shard, the places where windows
-# begin, the smallest and largest document of each code's piece, and the window length.
+# begin, the smallest and largest document of each code's piece, and the window length. Where documents have votes,
+# it gets the votes for each window and the votes needed instead of the smallest and largest document.
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 
@@ -130,7 +149,12 @@ def _searched(pieces: DataFrame, window: int, search: Search) -> DataFrame:
         begins = np.cumsum(sizes + 1) - sizes - 1
         start = np.arange(at[-1]) + np.repeat(begins - at[:-1], counts)
         least, most = rows.column("least").to_numpy(), rows.column("most").to_numpy()
-        holder = search(codes, start, np.repeat(least, sizes + 1), np.repeat(most, sizes + 1), window)
+        if "votes" in rows.column_names:
+            votes = rows.column("votes").combine_chunks().flatten().to_numpy().reshape(len(sizes), -1)
+            votes = votes[np.arange(votes.shape[1]) < counts[:, None]]
+            holder = search(codes, start, votes, np.repeat(rows.column("need").to_numpy(), counts), window)
+        else:
+            holder = search(codes, start, np.repeat(least, sizes + 1), np.repeat(most, sizes + 1), window)
         keep = np.flatnonzero(np.minimum.reduceat(holder, at[:-1]) < most)
         lists = [holder[at[i] : at[i + 1]] for i in keep]
         return pa.RecordBatch.from_arrays(
@@ -160,7 +184,8 @@ def covered_windows(docs: DataFrame, window: int, search: Search, hot_documents:
     """The windows of each document that ``search`` finds in a smaller one: doc_id, starts, windows.
 
     ``docs`` has doc_id, text and salt; texts match only under equal salts. Bit i of an entry of ``windows``
-    stands for the window that begins i words after the same entry of ``starts``.
+    stands for the window that begins i words after the same entry of ``starts``. With the further columns votes
+    and need, ``search`` decides by the sum of the votes of all documents that hold a window. Need depends on the salt only.
     """
     context = docs.sparkSession.sparkContext
     anchors = materialize(_anchors(docs, window).groupBy("anchor").count().where("count > 1"))
@@ -168,7 +193,12 @@ def covered_windows(docs: DataFrame, window: int, search: Search, hot_documents:
     hot = context.broadcast(id_filter(anchors.where(F.col("count") > hot_documents).select("anchor")))
 
     pieces = _pieces(docs, window, shared, hot).withColumn("piece", F.xxhash64("words"))
-    distinct = pieces.groupBy("piece", "words", "shard_key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    figures = [F.min("doc_id").alias("least"), F.max("doc_id").alias("most")]
+    if "votes" in docs.columns:
+        most_windows = window - min(ANCHOR, window) + 1
+        sums = [F.sum(F.coalesce(F.get("votes", F.lit(i)), F.lit(0))) for i in range(most_windows)]
+        figures += [F.array(*sums).alias("votes"), F.max("need").alias("need")]
+    distinct = pieces.groupBy("piece", "words", "shard_key").agg(*figures)
     found = materialize(_searched(distinct, window, search))
     covered = F.expr("aggregate(transform(holders, (h, i) -> if(h < doc_id, shiftleft(1, i), 0)), 0, (a, b) -> a | b)")
     covered = pieces.select("doc_id", "start", "piece").join(found, "piece").select("doc_id", "start", covered.alias("windows"))

@@ -83,6 +83,25 @@ def test_pages_without_an_article_lose_repeated_runs(spark):
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_near_copies_and_quotations_without_an_article_keep_their_text(spark):
+    menu, quote = "Home News Sport Weather Travel Money Future Culture", "we will never again sell the old mill to anyone"
+    body = lambda i: " ".join(f"p{i}w{j}" for j in range(40))
+    page = lambda *blocks: "".join(f"<div>{b}</div>" for b in blocks)
+    # Host a has two near copies only; host b has five of them, two pages with a quotation and three others.
+    rows = [(i, f"http://a.example.com/{i}", page(f"Printed on day {i}", body(0))) for i in range(2)]
+    rows += [(i, f"http://b.example.com/{i}", page(menu, f"Printed on day {i}", body(0))) for i in range(10, 15)]
+    rows += [(i, f"http://b.example.com/{i}", page(menu, body(i), quote)) for i in (20, 21)]
+    rows += [(i, f"http://b.example.com/{i}", page(menu, body(i), f"{body(i)} again")) for i in (30, 31, 32)]
+    # The menu around articles counts for a page that has nothing else.
+    rows += [(i, f"http://c.example.com/{i}", f"<div>{menu}</div><article>{body(i)}</article>") for i in range(40, 44)]
+    rows += [(50, "http://c.example.com/50", page(menu))]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Printed on day {i}\n{body(0)}" for i in (0, 1, *range(10, 15)))
+    assert all(got[i] == f"{body(i)}\n{quote}" for i in (20, 21))
+    assert all(got[i] == f"{body(i)}\n{body(i)} again" for i in (30, 31, 32))
+    assert all(got[i] == body(i) for i in range(40, 44)) and got[50] == ""
+
+
 def test_pipeline(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
