@@ -64,9 +64,29 @@ BASE_KINDS = (
          lambda m: F.length(_digits(m)).between(12, 19) & luhn_valid(_digits(m))),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
 )
+
+# Countries by the length of their account numbers (IBAN), without blanks.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers of each country's length, so that a match takes in no word or number that follows."""
+    kinds = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        fours, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        kinds.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}{last}")
+    return f"(?<![A-Za-z0-9])(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+
+
 MORE_KINDS = (
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         lambda m: F.length(F.replace(m, F.lit(" "), F.lit(""))).between(15, 34) & mod97_valid(F.replace(m, F.lit(" "), F.lit("")))),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _account_pattern(), lambda m: mod97_valid(F.replace(m, F.lit(" "), F.lit("")))),
     Kind("ssn", "[0-9]-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda m: F.lit(True), score=0.3, context=r"\b(ssn|social security|tax id|taxpayer)\b"),
 )

@@ -196,6 +196,15 @@ def test_personal_data(spark):
     assert more == [{"iban:0:27"}, set(), {"ssn:4:15"}, set()]
 
 
+def test_account_numbers_before_upper_case_words(spark):
+    # Sample numbers, not real accounts.
+    short, long = "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"
+    texts = [f"{short} BIC X", f"{short} CODE AB", f"{short} {long} {short}", f"{short.replace(' ', '')} NO", f"{long} A", "BE68 5390 0754 7035 BIC"]
+    found = pii.find_pii(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", F.explode("spans").alias("s"))
+    places = {(r.doc_id, r.s.start, r.s.end) for r in found.where("s.kind = 'iban'").collect()}
+    assert places == {(0, 0, 19), (1, 0, 19), (2, 0, 19), (2, 20, 47), (2, 48, 67), (3, 0, 16), (4, 0, 27)}
+
+
 def test_quality_on_held_out_texts(spark, sf_dir):
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score(docs, quality.fit(docs, labels)).join(labels, "doc_id").where(quality.held_out(F.col("doc_id")))
