@@ -168,6 +168,20 @@ def _end(name: str) -> Column:
     return F.col(f"{name}.id").alias(name)
 
 
+def _numbered(docs: DataFrame, id_col: str) -> tuple[DataFrame, int]:
+    """Add ``_number``: the id, or for each row without one a number above all ids. Also returns the largest id."""
+    docs = docs.withColumn("_number", F.col(id_col).cast("long"))
+    top, missing = docs.agg(F.max("_number"), F.count_if(F.col("_number").isNull())).first()
+    top = -1 if top is None else top
+    if not missing:
+        return docs, top
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The lower 33 bits of the increasing id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) * parts + F.spark_partition_id()
+    unnamed = docs.where("_number is null").repartition(parts).withColumn("_number", F.lit(top + 1).cast("long") + place)
+    return docs.where("_number is not null").unionByName(materialize(unnamed)), top
+
+
 def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group texts whose ``k``-word shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -177,8 +191,25 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
     blank texts have none and link with nothing. Repeated rows repeat their result. Ids are whole numbers;
     a null id is never a component's id unless its group has no other. Other columns are ignored.
     """
+    docs, top = _numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id")
+    found = _grouped(docs.select(F.col("_number").alias("doc_id"), "text"), k, percent)
+    named = lambda c: F.when(F.col(c) <= top, F.col(c)).alias(c)
+    return found.select(named("doc_id"), "n_shingles", named("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """Keep of each group of near copies the document with the smallest id, or any one if none has an id."""
+    columns = docs.columns
+    docs, _ = _numbered(docs, id_col)
+    groups = _grouped(docs.select(F.col("_number").alias("doc_id"), F.col(text_col).alias("text")), k, percent)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_number"))
+    return docs.join(first, "_number", "left_semi").select(columns)
+
+
+def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """The groups of ``near_duplicates`` for documents (doc_id, text) that all have an id."""
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profile = materialize(_profile(docs, k))
     counts = gather(profile.where("counts is not null").select("counts"), "uint32", 1 << FREQUENCY_BITS, np.add)
     # Only what stands out from the even load of hashing says that a shingle is frequent.
@@ -186,7 +217,7 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
 
     rows = profile.where("counts is null").select("doc_id", "n", "node", "sketch")
     nodes = rows.where("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).where("id is not null")
+        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes)
 
     postings = _postings(docs, k, percent, frequency)

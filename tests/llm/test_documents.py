@@ -227,6 +227,16 @@ def test_empty_table(docs, labels):
         assert result.count() == 0
 
 
+def test_near_copies_without_ids(spark):
+    text = lambda name, last: " ".join([*(f"{name}{i}" for i in range(60)), last])
+    rows = [(4, text("a", "x")), (None, text("a", "y")), (None, text("a", "z")), (None, text("b", "x")), (None, text("b", "y")), (9, text("c", "x"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.doc_id, r.component_id) for r in near.near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(4, 4), (None, 4), (None, 4), (None, None), (None, None), (9, 9)], key=str)
+    kept = near.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (4, "a"), (9, "c")]
+
+
 def test_null_and_repeated_ids(spark):
     text = " ".join(f"w{i}" for i in range(30))
     odd = spark.createDataFrame([(None, text), (None, None), (3, text), (3, text), (3, None), (5, text)], "doc_id long, text string")
