@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postwatch.config import table_path
-from postwatch.llm import bpe, exact, mixing, near, pages, passages, pii, quality, shards, vectors
+from postwatch.config import materialize, table_path
+from postwatch.llm import bpe, exact, importance, mixing, near, pages, passages, pii, quality, shards, vector_codes, vectors
 
 # Text bytes that one shard may hold.
 SHARD_BYTES = 32 * 1024 * 1024
+# Rows of one label are dealt to this many groups, so that a very common label loads no task.
+LABEL_SALTS = 64
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +77,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [pii.count_kind(F.col("base"), kind.name).alias(f"n_{kind.name}") for kind in pii.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.span_list(F.col("base")), 256).alias("base_sha256"),
                         pii.span_list(F.col("spans")).alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every usable embedding, with its error, the summed error of its label and a digest of the codebooks."""
+    codes, books = vector_codes.compress(spark.read.parquet(table_path(folder, "embeddings")))
+    digest = hashlib.sha256(",".join(str(int(v)) for book in books for v in book.ravel()).encode()).hexdigest()
+    salt = F.pmod(F.xxhash64("id"), F.lit(LABEL_SALTS)).cast("int")
+    codes = materialize(codes.select("*", F.coalesce(F.col("label").cast("string"), F.lit("")).alias("key"), salt.alias("salt")))
+    total = F.least(F.sum(F.col("error").cast("decimal(20,0)")), F.lit(vector_codes.LONG_MAX)).cast("long")
+    totals = codes.groupBy("key").agg(total.alias("label_error"))
+    totals = totals.select("*", F.explode(F.sequence(F.lit(0), F.lit(LABEL_SALTS - 1))).alias("salt"))
+    return codes.join(totals, ["key", "salt"]).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The weight and score of every document, and the rank of the quarter drawn for its likeness to the benchmark texts."""
+    return importance.resample(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
