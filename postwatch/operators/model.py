@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwatch.functions.sentiment import TOKEN_PATTERN
@@ -53,6 +53,34 @@ def predict(model: PipelineModel, sentences: DataFrame, out: str = "predicted")
     return scored.withColumn(out, F.col("_prediction").cast("int")).drop(*helper)
 
 
+def held_out(sentence: Column) -> Column:
+    """Whether a sentence is kept for judging a model: one in five, by its text, so that equal ones stay together."""
+    return F.crc32(sentence) % 5 == 0
+
+
+def evaluate(labels: DataFrame, lexicon, **params) -> DataFrame:
+    """Judge a model on labelled sentences it was not fitted on: label_id, class, predicted, lexicon_class.
+
+    ``lexicon`` is the lexicon classifier; it sees each sentence as a whole.
+    """
+    rows = training_rows(labels).where(F.col("class").between(0, 4))
+    model = fit(rows.where(~held_out(F.col("sentence"))), **params)
+    judged = predict(model, rows.where(held_out(F.col("sentence"))))
+    if lexicon.is_expression:
+        judged = judged.withColumn("lexicon_class", lexicon.sentence_class(F.col("sentence")))
+    else:
+        judged = lexicon.classify_rows(judged.withColumnRenamed("class", "given")).withColumnRenamed("class", "lexicon_class").withColumnRenamed("given", "class")
+    return judged.select("label_id", "class", "predicted", "lexicon_class")
+
+
+def right_answers(judged: DataFrame) -> DataFrame:
+    """The share of right answers of both classifiers, per class and, with a null class, overall."""
+    share = lambda c: F.avg((F.col(c) == F.col("class")).cast("int"))
+    rows = judged.select(F.col("class").alias("of"), "*")
+    return rows.rollup("of").agg(F.count(F.lit(1)).alias("sentences"), share("predicted").alias("model"),
+                                 share("lexicon_class").alias("lexicon")).withColumnRenamed("of", "class").orderBy("class")
+
+
 class ModelClassifier:
     """A DataFrame classifier backed by a fitted sentence model."""
 

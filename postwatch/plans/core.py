@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.config import LANGUAGE, SLIDE_SECONDS, WATCH_LIST_A, WATCH_LIST_B, WINDOW_SECONDS
 from postwatch.functions import text as X
 from postwatch.operators import filters, hashtags
 from postwatch.operators.keywords import with_key_words
-from postwatch.operators.sentiment import with_sentiment
+from postwatch.operators.ranking import add_rank
+from postwatch.operators.sentiment import with_post_scores, with_sentiment
 
 
 def sentiment_columns(df: DataFrame) -> DataFrame:
@@ -27,13 +28,17 @@ def sentiment_columns(df: DataFrame) -> DataFrame:
                      "location", F.col("text").alias("tweet"))
 
 
+def single_coin_posts(posts: DataFrame, words: Iterable[str] = WATCH_LIST_A, language: str = LANGUAGE) -> DataFrame:
+    """Posts in ``language`` that mention and name exactly one watched word, with ``key_words``."""
+    words = list(words)
+    kept = filters.language_filter(filters.track_filter(posts, words), language)
+    return filters.has_keyword_filter(filters.single_keyword_filter(with_key_words(kept, words)))
+
+
 def keyword_sentiment_rows(posts: DataFrame, classifier, words: Iterable[str] = WATCH_LIST_A,
                            language: str = LANGUAGE) -> DataFrame:
     """One labelled row per post in ``language`` that mentions and names exactly one watched word."""
-    words = list(words)
-    kept = filters.language_filter(filters.track_filter(posts, words), language)
-    keyed = filters.has_keyword_filter(filters.single_keyword_filter(with_key_words(kept, words)))
-    return sentiment_columns(with_sentiment(keyed, classifier))
+    return sentiment_columns(with_sentiment(single_coin_posts(posts, words, language), classifier))
 
 
 def sentiment_rows(posts: DataFrame, classifier, words: Iterable[str] = WATCH_LIST_A) -> DataFrame:
@@ -107,7 +112,36 @@ def coin_sentiment_counts(rows: DataFrame, by_hour: bool = False) -> DataFrame:
 def keyword_sentiment_timed(posts: DataFrame, classifier, words: Iterable[str] = WATCH_LIST_A,
                             language: str = LANGUAGE) -> DataFrame:
     """keyword_sentiment's kept rows with key_words, sentiment and created_at."""
-    words = list(words)
-    kept = filters.language_filter(filters.track_filter(posts, words), language)
-    keyed = filters.has_keyword_filter(filters.single_keyword_filter(with_key_words(kept, words)))
-    return with_sentiment(keyed, classifier).select("created_at", "key_words", "sentiment")
+    scored = with_sentiment(single_coin_posts(posts, words, language), classifier)
+    return scored.select("created_at", "key_words", "sentiment")
+
+
+def coin_sentiment_shift(posts: DataFrame, classifier, hours: int = 24) -> DataFrame:
+    """Each coin's mean sentiment score per hour, beside that of all its posts in the ``hours`` before.
+
+    Scores are summed per hour first; the moving range then runs over one row per coin and hour.
+    """
+    scored = with_post_scores(single_coin_posts(posts).select("created_at", "key_words", "text"), classifier)
+    hourly = scored.groupBy(X.floor_to_seconds("created_at", 3600).alias("hour_start"), "key_words").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("weighted").alias("total"))
+    before = Window.partitionBy("key_words").orderBy(F.unix_seconds("hour_start")).rangeBetween(-3600 * hours, -1)
+    return hourly.select(
+        "hour_start", "key_words", "posts", (F.col("total") / F.col("posts")).alias("score"),
+        F.coalesce(F.sum("posts").over(before), F.lit(0)).alias("posts_before"),
+        (F.sum("total").over(before) / F.sum("posts").over(before)).alias("score_before"))
+
+
+def hashtag_pairs(posts: DataFrame, words: Iterable[str] = WATCH_LIST_A) -> DataFrame:
+    """Per hour, the pairs of hashtags that posts about watched coins use together, ranked by their different posts."""
+    watched = filters.track_filter(posts, list(words))
+    tags = F.array_sort(F.array_distinct(F.filter(X.space_words("text"), X.is_hashtag)))
+    tagged = watched.select("post_id", X.floor_to_seconds("created_at", 3600).alias("hour_start"), tags.alias("tags"))
+    # Copies and new deliveries of a post go before their pairs are made.
+    tagged = tagged.where(F.size("tags") > 1).distinct()
+    firsts = tagged.select("*", F.posexplode("tags").alias("at", "hashtag_a"))
+    pairs = firsts.select("post_id", "hour_start", "hashtag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("hashtag_b"))
+    counts = pairs.distinct().groupBy("hour_start", "hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("posts"))
+    # Most pairs of a busy hour have one post; the first letters of the hashtag cut these into smaller groups.
+    counts = counts.withColumn("_letters", F.substring("hashtag_a", 1, 3))
+    return add_rank(counts, ["hour_start"], ["-posts", "_letters"], ["hashtag_a", "hashtag_b"]).select(
+        "hour_start", "hashtag_a", "hashtag_b", "posts", "rank")

@@ -68,6 +68,11 @@ def hashtag_rank_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return core.hashtag_rank_summary(trending_rows(spark, sf_dir))
 
 
+def hashtag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hashtags used together in posts about watched coins, ranked per hour."""
+    return core.hashtag_pairs(posts(spark, sf_dir))
+
+
 def hashtag_cardinality_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     occ = core.watched_hashtags(posts(spark, sf_dir), WATCH_LIST_A)
     return H.distinct_hashtags_approx(occ)

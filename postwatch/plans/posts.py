@@ -8,6 +8,7 @@ from postwatch.config import WATCH_LIST_A
 from postwatch.functions import text as X
 from postwatch.operators import filters, hashtags
 from postwatch.operators.keywords import watch_list_matches, with_key_words
+from postwatch.operators.retweets import retweet_spread as spread_of_origins
 from postwatch.plans.common import posts
 from postwatch.sources.tables import read_table, watch_words
 
@@ -28,6 +29,11 @@ def latest_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filters.latest_posts(posts(spark, sf_dir))
 
 
+def retweet_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each retweeted post spread, through any chain of retweets."""
+    return spread_of_origins(read_table(spark, sf_dir, "tweets"))
+
+
 def geotagged_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filters.geotagged_filter(posts(spark, sf_dir))
 

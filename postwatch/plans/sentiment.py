@@ -109,6 +109,11 @@ def coin_sentiment_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return core.coin_sentiment_counts(rows, by_hour=True)
 
 
+def coin_sentiment_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each coin's mean score per hour beside the day before, to see sentiment turn."""
+    return core.coin_sentiment_shift(posts(spark, sf_dir), lexicon_classifier(spark, sf_dir))
+
+
 def keyword_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_keywords(posts(spark, sf_dir), WATCH_LIST_A)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,21 @@ def save_append(df: DataFrame, table: str) -> None:
     df.write.mode("append").format("parquet").saveAsTable(table)
 
 
+def replace_contents(df: DataFrame, table: str) -> None:
+    """Replace a Parquet table's contents by writing a new folder in its database and then pointing the table to it.
+
+    The table changes in one step: after a stop midway it still holds its earlier rows. ``df`` may read the
+    table. The earlier files stay where they are.
+    """
+    spark = df.sparkSession
+    found = spark.catalog.getTable(table)
+    database = spark.catalog.getDatabase(".".join(found.namespace)).locationUri
+    folder = f"{database.rstrip('/')}/{found.name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
 def export_json_lines(df: DataFrame, path: str) -> None:
     """Append one UTF-8 JSON object per record to a folder; earlier files stay.
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from postwatch.config import work_path
 from postwatch.operators import model as M
-from postwatch.operators.sentiment import with_post_scores
+from postwatch.operators.sentiment import JoinLexiconClassifier, LexiconClassifier, with_post_scores
+from postwatch.plans import model as plans
 from postwatch.sources.tables import read_table
 
 
@@ -43,3 +47,30 @@ def test_model_classes_every_sentence(spark, sf_dir):
     want = exploded_sentences(rows, keep=["post_id"])
     assert got.count() == want.count()
     assert got.where("class IS NULL OR class < 0 OR class > 4").count() == 0
+
+
+def test_model_outlives_its_session_and_is_loaded_unchanged(spark, small_dir, monkeypatch):
+    path = work_path(spark, "named-model")
+    plans.train_sentiment_model(spark, small_dir, path).count()
+    monkeypatch.setattr(M, "fit", None)  # loading must not fit again
+    got = plans.classify_model(spark.newSession(), small_dir, path)
+    assert got.where("class is null or class not between 0 and 4").count() == 0 and got.count() > 0
+
+
+def test_evaluation_never_sees_held_out_classes(spark, sf_dir):
+    labels = read_table(spark, sf_dir, "sentence_labels").limit(1500)
+    out = M.held_out(F.col("sentence"))
+    changed = labels.withColumn("class", F.when(out, 4 - F.col("class")).otherwise(F.col("class")))
+    lexicon = LexiconClassifier({"love": 2, "bad": -1})
+    first, second = (M.evaluate(rows, lexicon, max_iter=10) for rows in (labels, changed))
+    answers = {r.label_id: r for r in first.collect()}
+    assert {i: r.predicted for i, r in answers.items()} == {r.label_id: r.predicted for r in second.collect()}
+    rows = labels.where("class is not null and sentence != ''").collect()
+    kept = [r for r in rows if zlib.crc32(r.sentence.encode()) % 5 == 0]
+    assert set(answers) == {r.label_id for r in kept}
+    common = Counter(r["class"] for r in rows if zlib.crc32(r.sentence.encode()) % 5).most_common(1)[0][0]
+    assert sum(r.predicted == r["class"] for r in answers.values()) > sum(r["class"] == common for r in kept)
+    report = M.right_answers(first).collect()
+    assert report[0]["class"] is None and report[0].sentences == len(kept) == sum(r.sentences for r in report[1:])
+    joined = JoinLexiconClassifier(spark.createDataFrame([("love", 2), ("bad", -1)], "word string, weight int"))
+    assert {r.label_id: r.lexicon_class for r in M.evaluate(labels, joined, max_iter=1).collect()} == {i: r.lexicon_class for i, r in answers.items()}
