@@ -77,7 +77,7 @@ def export_json_lines(df: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = ENRICHED_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
 
 
 def window_folder_name(ts) -> F.Column:
@@ -100,29 +100,24 @@ def read_per_window(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return df.withColumn("window_end", end).select(*[f.name for f in schema.fields])
 
 
-def append_once(df: DataFrame, path: str, file_format: str, writer: str, batch_id: int) -> None:
-    """Add the rows of one micro-batch to a folder that other jobs may fill as well.
+def write_batch(df: DataFrame, path: str, file_format: str, stream: str, batch_id: int) -> None:
+    """Write one micro-batch to a folder of its own inside ``path``, which other jobs may fill as well.
 
-    The files are first written under a hidden folder inside ``path`` and then moved up. A batch that is
-    replayed after a stop finds its finished files and moves only those still waiting, so it neither loses
-    nor doubles rows. ``writer`` names the stream; a folder may have several.
+    A replayed batch replaces its folder, so it neither loses nor doubles rows. Readers of ``path`` need the
+    option recursiveFileLookup.
     """
-    waiting = f"{path.rstrip('/')}/_waiting/{writer}/{batch_id}"
-    context = df.sparkSession.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-    folder = hadoop_path(waiting)
-    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
-    if not files.exists(hadoop_path(folder, "_SUCCESS")):
-        df.write.mode("overwrite").option("encoding", "UTF-8").format(file_format).save(waiting)
-    for status in files.listStatus(folder):
-        source = status.getPath()
-        if source.getName().startswith("part-") and not files.rename(source, hadoop_path(path, source.getName())):
-            raise OSError(f"cannot move {source.toString()} to {path}")
-
-
-def insert_once(df: DataFrame, table: str, writer: str, batch_id: int) -> None:
-    """Append one micro-batch to an existing Parquet table by position; safe to repeat."""
+    folder = f"{path.rstrip('/')}/{stream}/batch-{batch_id}"
+    df.write.mode("overwrite").option("encoding", "UTF-8").format(file_format).save(folder)
+
+
+def find_in_subfolders(spark: SparkSession, table: str) -> None:
+    """Make a table read the files in folders inside its own, where streams keep their batches."""
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+
+
+def insert_batch(df: DataFrame, table: str, stream: str, batch_id: int) -> None:
+    """Append one micro-batch to a Parquet table by position; safe to repeat."""
     spark = df.sparkSession
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
-    append_once(df.toDF(*spark.table(table).columns), location, "parquet", writer, batch_id)
+    write_batch(df.toDF(*spark.table(table).columns), location, "parquet", stream, batch_id)
     spark.catalog.refreshTable(table)

@@ -1,11 +1,8 @@
 """Structured Streaming versions of the jobs.
 
-Stateless jobs (posts, keyword sentiment, enriched export, ingest) stream straight into
-file sinks, whose commit log gives exactly-once output across stops and restarts.
+Streams that add rows (posts, keyword sentiment, enriched export, ingest) write each micro-batch to a folder
+of its own, which a replay replaces, so rows are neither lost nor doubled across stops.
 
-Windowed counts must never drop a late row, however late, and must replace a window's
-rows when a late row changes it. They keep their state as a log of per-micro-batch
-partial counts (one folder per batch id, rewritten whole if a batch is replayed) and
-recompute only the time partitions a micro-batch touched, replacing those partitions
-of the output with a dynamic partition overwrite.
+Streams that count in windows keep their counts in Spark's state store, without a watermark: a row counts
+however late it comes. Each micro-batch writes the counts that it changed, and a view shows the latest ones.
 """

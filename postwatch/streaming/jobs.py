@@ -27,7 +27,7 @@ def _unchanged(batch: DataFrame) -> DataFrame:
 
 def _writer_id(checkpoint: str) -> str:
     """Names a stream by its checkpoint, which numbers its batches."""
-    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    return "stream-" + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
 def start_table_append(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, name: str | None = None,
@@ -40,18 +40,24 @@ def start_table_append(df: DataFrame, table: str, checkpoint: str, trigger: dict
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         rows(spark.createDataFrame([], df.schema)).write.format("parquet").saveAsTable(table)
+    sinks.find_in_subfolders(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.insert_once(rows(batch), table, _writer_id(checkpoint), batch_id)
+        sinks.insert_batch(rows(batch), table, _writer_id(checkpoint), batch_id)
+        # Micro-batches run in a session of their own; this one may know an earlier list of files.
+        spark.catalog.refreshTable(table)
 
     return _writer(df, checkpoint, trigger, name).foreachBatch(write).start()
 
 
 def start_files_append(df: DataFrame, path: str, file_format: str, checkpoint: str, trigger: dict | None = None,
                        name: str | None = None, rows: Callable[[DataFrame], DataFrame] = _unchanged) -> StreamingQuery:
-    """Append ``rows`` of every micro-batch to a folder that batch jobs may fill as well, each exactly once."""
+    """Append ``rows`` of every micro-batch to a folder that batch jobs may fill as well, each exactly once.
+
+    Read the folder with the option recursiveFileLookup.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_once(rows(batch), path, file_format, _writer_id(checkpoint), batch_id)
+        sinks.write_batch(rows(batch), path, file_format, _writer_id(checkpoint), batch_id)
 
     return _writer(df, checkpoint, trigger, name).foreachBatch(write).start()
 

@@ -1,325 +1,148 @@
 """Exact windowed counts on a stream, late rows included.
 
-``DeltaLog`` stores each micro-batch's partial counts per (keys, time bucket) under
-``<state>/bucket_hour=<UTC hour>/batch_id=<id>``. A replayed batch rewrites only its own
-folders (dynamic partition overwrite), so the log holds every batch exactly once, and
-reading the counts of a few hours lists only those hours' folders, however long the
-stream has run. Only the output partitions (blocks of one window length, or hours) that a
-micro-batch touched are recomputed from the log and replaced.
+Spark counts in its state store, in update mode and without a watermark, so nothing is dropped for being
+late. A micro-batch hands over the new totals of what it changed; they are appended to a table of changes,
+in partitions that a replay of the batch replaces. A view over the changes shows the latest total of every
+key, so readers see each key once.
+
+The state grows with the number of different keys. For large ones set the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from postwatch.config import SLIDE_SECONDS, WINDOW_SECONDS
+from postwatch.config import BATCH_SECONDS, SLIDE_SECONDS, TOP_K, WINDOW_SECONDS
 from postwatch.functions import text as X
-from postwatch.operators import hashtags as H
 from postwatch.operators.hashtags import print_top
+from postwatch.plans import core
 from postwatch.sources.sinks import window_folder_name
-from postwatch.streaming.jobs import DEFAULT_TRIGGER
+from postwatch.streaming.jobs import DEFAULT_TRIGGER, start_table_append
+
 
-_US = 1_000_000
-HOUR_US = 3600 * _US
+def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    return (stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).queryName(name).start())
 
 
-def hour_key(ts: Column) -> Column:
+def _hour(ts: Column) -> Column:
     """A time-zone-free partition value for the UTC hour holding ts, e.g. 20240304T010000Z."""
     return window_folder_name(X.floor_to_seconds(ts, 3600))
 
 
-def hour_key_of(hour_us: int) -> str:
-    """The same partition value, for an hour start given in epoch microseconds."""
-    return datetime.fromtimestamp(hour_us / _US, tz=timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+def _changes(spark: SparkSession, table: str, columns: str) -> Callable[[DataFrame, int, str], None]:
+    """Create ``table`` for changed totals if it is absent; return the writer of one micro-batch's changes."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, hour STRING, batch BIGINT) USING parquet PARTITIONED BY (hour, batch)")
 
+    def write(changed: DataFrame, batch_id: int, time_col: str) -> None:
+        rows = changed.withColumn("hour", _hour(F.col(time_col))).withColumn("batch", F.lit(batch_id).cast("long"))
+        # The overwrite mode belongs to this statement, so the session's own setting stays as it is.
+        changed.sparkSession.sql(f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}",
+                                 rows=rows.select(*spark.table(table).columns).hint("rebalance", "hour"))
 
-class DeltaLog:
-    """Per-micro-batch partial counts of a stream, keyed by ``keys`` and a time bucket."""
+    return write
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], bucket_seconds: int) -> None:
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
-        self.step = bucket_seconds * _US
-        self.schema: T.StructType | None = None
 
-    def write(self, batch: DataFrame, time_col: str, batch_id: int) -> DataFrame:
-        """Log this batch's counts; return them, persisted (the caller unpersists)."""
-        us = F.unix_micros(F.col(time_col))
-        deltas = (batch.where(F.col(time_col).isNotNull())
-                  .groupBy(*self.keys, (us - F.pmod(us, F.lit(self.step))).alias("bucket_us"))
-                  .agg(F.count(F.lit(1)).alias("n"))
-                  .persist())
-        self.schema = T.StructType([f for f in deltas.schema.fields])
-        (deltas.withColumn("bucket_hour", hour_key(F.timestamp_micros("bucket_us")))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket_hour", "batch_id").parquet(self.path))
-        return deltas
+def _window_counts(occurrences: DataFrame, time_col: str) -> DataFrame:
+    window = F.window(time_col, f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+    counts = occurrences.where(F.col(time_col).isNotNull()).groupBy(window.alias("window"), "hashtag").agg(F.count(F.lit(1)).alias("counts"))
+    return counts.select(F.col("window.end").alias("window_end"), "hashtag", "counts")
 
-    def totals(self, hours: list[int]) -> DataFrame:
-        """Summed counts per (keys, bucket_us) over the buckets of the given hours. Only those hours' folders are listed; at least
-        one exists, since the hours include those of the batch just logged."""
-        glob = f"{self.path}/bucket_hour={{{','.join(hour_key_of(h) for h in hours)}}}"
-        log = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(glob)
-        return log.groupBy(*self.keys, "bucket_us").agg(F.sum("n").alias("n"))
 
+def _latest_counts(changes: str) -> str:
+    return f"SELECT window_end, hashtag, max_by(counts, batch) AS counts FROM {changes} GROUP BY hour, window_end, hashtag"
 
-def _span(lo_us: int, hi_us: int) -> list[int]:
-    """Hour starts from the hour holding lo_us to the hour holding hi_us."""
-    h, last, out = lo_us - lo_us % HOUR_US, hi_us - hi_us % HOUR_US, []
-    while h <= last:
-        out.append(h)
-        h += HOUR_US
-    return out
 
+def _ranked(counts: str) -> str:
+    """The trending rows over window counts: each window's hashtags by count, ties by name."""
+    return ("SELECT hashtag AS popular_hashtag_name, counts, window_end, CAST(row_number() OVER "
+            f"(PARTITION BY window_end ORDER BY counts DESC, hashtag) AS INT) AS rank FROM ({counts})")
 
-def _hours(df: DataFrame, first: Column, last: Column) -> list[int]:
-    """Distinct hour starts (epoch µs) covering [first, last] over the rows of df.
-
-    The list is bounded by the hours the micro-batch's rows touch, not by its row count.
-    """
-    h0 = first - F.pmod(first, F.lit(HOUR_US))
-    h1 = last - F.pmod(last, F.lit(HOUR_US))
-    rows = df.select(F.explode(F.sequence(h0, h1, F.lit(HOUR_US))).alias("h")).distinct().collect()
-    return sorted(r["h"] for r in rows)
 
+def start_sliding_counts(occurrences: DataFrame, view: str, checkpoint: str, time_col: str = "created_at",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep (window_end, hashtag, counts) exact in ``view`` as hashtag occurrences stream in."""
+    spark, changes = occurrences.sparkSession, f"{view}_changes"
+    write = _changes(spark, changes, "window_end TIMESTAMP, hashtag STRING, counts BIGINT")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_latest_counts(changes)}")
+    return _start(_window_counts(occurrences, time_col), lambda changed, n: write(changed, n, "window_end"), checkpoint, trigger, "sliding_counts")
 
-def _in_hours(df: DataFrame, ts_col: str, hours: list[int]) -> DataFrame:
-    spark = df.sparkSession
-    chosen = spark.createDataFrame([(h,) for h in hours], "h long")
-    us = F.unix_micros(F.col(ts_col))
-    return (df.withColumn("_h", us - F.pmod(us, F.lit(HOUR_US)))
-            .join(F.broadcast(chosen), F.col("_h") == F.col("h"), "left_semi").drop("_h"))
 
+def _changed_windows(spark: SparkSession, changes: str, batch_id: int) -> DataFrame:
+    """The ranked rows, as they are now, of the windows that a micro-batch changed."""
+    touched = spark.table(changes).where(F.col("batch") == batch_id).select("hour", "window_end").distinct()
+    rows = spark.table(changes).join(touched, ["hour", "window_end"], "left_semi")
+    rows.createOrReplaceTempView(name := f"touched_{batch_id}")
+    try:
+        return spark.sql(_ranked(_latest_counts(name)))
+    finally:
+        spark.catalog.dropTempView(name)
 
-def _overwrite_partitions(df: DataFrame, table: str, key: str) -> None:
-    """Replace only the partitions (values of ``key``) that ``df`` holds.
 
-    The overwrite mode belongs to this one statement, so it neither depends on the session's
-    setting nor changes it for other writers.
-    """
-    rows = df.select(*df.sparkSession.table(table).columns).hint("rebalance", key)
-    df.sparkSession.sql(f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}",
-                        rows=rows)
+def start_trending_hashtags(occurrences: DataFrame, view: str, checkpoint: str, trigger: dict | None = None,
+                            show_top: int = TOP_K) -> StreamingQuery:
+    """Keep the ranked trending rows exact in ``view``; print the top of the windows that changed."""
+    spark, changes = occurrences.sparkSession, f"{view}_changes"
+    write = _changes(spark, changes, "window_end TIMESTAMP, hashtag STRING, counts BIGINT")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_ranked(_latest_counts(changes))}")
 
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        write(changed, batch_id, "window_end")
+        if show_top:
+            print_top(_changed_windows(changed.sparkSession, changes, batch_id), show_top)
 
-class SlidingWindowSink:
-    """foreachBatch sink keeping exact sliding-window counts per key, replacing what changed.
-
-    ``finish`` turns a recomputed set of windows into the output rows (ranking, renaming). The
-    output is partitioned by blocks of ``block_seconds`` of window ends (one window length by
-    default), and every window of a touched block is recomputed. ``on_changed`` receives the
-    rows of only those windows whose counts changed.
-    """
-
-    def __init__(self, spark: SparkSession, state_path: str, key: str, time_col: str,
-                 finish: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame], None],
-                 window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS,
-                 on_changed: Callable[[DataFrame], None] | None = None, block_seconds: int | None = None) -> None:
-        self.log = DeltaLog(spark, state_path, [key], slide_seconds)
-        self.key, self.time_col = key, time_col
-        self.window, self.slide = window_seconds, slide_seconds
-        self.block = block_seconds or window_seconds
-        self.finish, self.write, self.on_changed = finish, write, on_changed
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        deltas = self.log.write(batch, self.time_col, batch_id)
-        try:
-            first = F.col("bucket_us") + F.lit(self.slide * _US)
-            last = F.col("bucket_us") + F.lit(self.window * _US)
-            # A touched block's windows reach one window back from its start, and up to its end.
-            reach = (self.window + self.block) * _US
-            hours = _hours(deltas, first - F.lit(reach), last + F.lit(self.block * _US))
-            if not hours:
-                return
-            ends = deltas.select(F.explode(F.sequence(first, last, F.lit(self.slide * _US))).alias("end_us"))
-            ends = ends.distinct().select(F.timestamp_micros("end_us").alias("window_end"))
-            blocks = ends.select(X.floor_to_seconds("window_end", self.block).alias("_block")).distinct()
-            # Only the panes that lie in a touched block's reach are fanned out to windows.
-            step, start = self.block * _US, F.unix_micros("_block")
-            back = -(-self.window // self.block) * step
-            feeding = blocks.select(F.explode(F.sequence(start - F.lit(back), start, F.lit(step))).alias("_feeds")).distinct()
-            panes = self.log.totals(hours).withColumnRenamed("bucket_us", "pane_us")
-            panes = panes.withColumn("_feeds", F.col("pane_us") - F.pmod("pane_us", F.lit(step)))
-            panes = panes.join(feeding, "_feeds", "left_semi").drop("_feeds")
-            windows = H.windows_from_panes(panes, self.window, self.slide, key=self.key)
-            windows = windows.withColumn("_block", X.floor_to_seconds("window_end", self.block))
-            rows = self.finish(windows.join(blocks, "_block", "left_semi").drop("_block"))
-            if self.on_changed is None:
-                self.write(rows)
-                return
-            rows = rows.persist()
-            try:
-                self.write(rows)
-                self.on_changed(rows.join(ends, "window_end", "left_semi"))
-            finally:
-                rows.unpersist()
-        finally:
-            deltas.unpersist()
-
-
-def _create_table(spark: SparkSession, table: str, columns: str, key: str) -> None:
-    """Create a table partitioned by ``key``, or check that the one there has this layout."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {key} STRING) USING parquet PARTITIONED BY ({key})")
-    wanted = T.StructType.fromDDL(f"{columns}, {key} STRING").names
-    if spark.table(table).columns != wanted:
-        raise ValueError(f"{table} has another layout; this stream needs a table of its own with {', '.join(wanted)}")
-
-
-def sliding_counts_table(spark: SparkSession, table: str) -> None:
-    _create_table(spark, table, "window_end TIMESTAMP, hashtag STRING, counts BIGINT", "window_block")
-
-
-def trending_table(spark: SparkSession, table: str) -> None:
-    _create_table(spark, table, "popular_hashtag_name STRING, counts BIGINT, window_end TIMESTAMP, rank INT", "window_block")
-
-
-def _with_block(df: DataFrame) -> DataFrame:
-    return df.withColumn("window_block", window_folder_name(X.floor_to_seconds("window_end", WINDOW_SECONDS)))
-
-
-def _start(stream: DataFrame, sink, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
-    return (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or DEFAULT_TRIGGER)).queryName(name).start())
-
+    return _start(_window_counts(occurrences, "created_at"), sink, checkpoint, trigger, "trending_hashtags")
 
-def start_sliding_counts(occurrences: DataFrame, table: str, state_path: str, checkpoint: str,
-                         time_col: str = "created_at", trigger: dict | None = None) -> StreamingQuery:
-    """Keep (window_end, hashtag, counts) exact in ``table`` as hashtag occurrences stream in."""
-    spark = occurrences.sparkSession
-    sliding_counts_table(spark, table)
-    sink = SlidingWindowSink(
-        spark, state_path, "hashtag", time_col,
-        finish=lambda w: _with_block(w.select("window_end", "hashtag", "counts")),
-        write=lambda df: _overwrite_partitions(df, table, "window_block"))
-    return _start(occurrences.select("hashtag", time_col), sink, checkpoint, trigger, "sliding_counts")
 
+def start_export_per_window(occurrences: DataFrame, path: str, changes: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Ranked trending rows, one folder per window end; a changed window's folder is replaced.
 
-def start_trending_hashtags(occurrences: DataFrame, table: str, state_path: str, checkpoint: str,
-                            trigger: dict | None = None, show_top: int = 10) -> StreamingQuery:
-    """Keep the ranked trending rows exact in ``table``; print the top of the windows that changed."""
+    ``changes`` names a table for the changed counts, from which whole windows are put together.
+    """
     spark = occurrences.sparkSession
-    trending_table(spark, table)
-
-    def finish(w: DataFrame) -> DataFrame:
-        ranked = H.rank_hashtags(w)
-        return _with_block(ranked.select(F.col("hashtag").alias("popular_hashtag_name"), "counts",
-                                        "window_end", "rank"))
+    write = _changes(spark, changes, "window_end TIMESTAMP, hashtag STRING, counts BIGINT")
 
-    def show(changed: DataFrame) -> None:
-        if show_top:
-            print_top(changed, show_top)
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        write(changed, batch_id, "window_end")
+        windows = _changed_windows(changed.sparkSession, changes, batch_id).withColumn("window_end", window_folder_name(F.col("window_end")))
+        (windows.hint("rebalance", "window_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_end").parquet(path))
 
-    sink = SlidingWindowSink(spark, state_path, "hashtag", "created_at", finish,
-                             write=lambda df: _overwrite_partitions(df, table, "window_block"), on_changed=show)
-    return _start(occurrences.select("hashtag", "created_at"), sink, checkpoint, trigger, "trending_hashtags")
+    return _start(_window_counts(occurrences, "created_at"), sink, checkpoint, trigger, "export_per_window")
 
 
-def start_export_per_window(occurrences: DataFrame, path: str, state_path: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
-    """Ranked trending rows, one folder per window end; a changed window's folder is replaced."""
-    spark = occurrences.sparkSession
+def start_batch_counts(posts: DataFrame, view: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the posts per 10-second arrival interval exact in ``view``, empty intervals as 0."""
+    spark, changes = posts.sparkSession, f"{view}_changes"
+    write = _changes(spark, changes, "batch_start TIMESTAMP, posts BIGINT")
+    step = f"INTERVAL {BATCH_SECONDS} SECONDS"
+    spark.sql(f"""CREATE OR REPLACE VIEW {view} AS
+        SELECT batch_start, max(posts) AS posts FROM (
+            SELECT batch_start, max_by(posts, batch) AS posts FROM {changes} GROUP BY hour, batch_start
+            UNION ALL
+            SELECT explode(sequence(min(batch_start), max(batch_start), {step})), 0 FROM {changes}
+        ) GROUP BY batch_start""")
+    interval = F.window("received_at", f"{BATCH_SECONDS} seconds")
+    counts = posts.where("received_at is not null").groupBy(interval.alias("window")).agg(F.count(F.lit(1)).alias("posts"))
+    counts = counts.select(F.col("window.start").alias("batch_start"), "posts")
+    return _start(counts, lambda changed, n: write(changed, n, "batch_start"), checkpoint, trigger, "batch_counts")
 
-    def finish(w: DataFrame) -> DataFrame:
-        ranked = H.rank_hashtags(w)
-        return ranked.select(F.col("hashtag").alias("popular_hashtag_name"), "counts", "window_end", "rank")
 
-    def write(df: DataFrame) -> None:
-        (df.withColumn("window_end_key", window_folder_name(F.col("window_end"))).drop("window_end")
-         .withColumnRenamed("window_end_key", "window_end")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_end").parquet(path))
+def start_coin_sentiment_hourly(posts: DataFrame, classifier, view: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the labelled single-coin posts per hour, coin and label exact in ``view``, with any classifier.
 
-    sink = SlidingWindowSink(spark, state_path, "hashtag", "created_at", finish, write, block_seconds=SLIDE_SECONDS)
-    return _start(occurrences.select("hashtag", "created_at"), sink, checkpoint, trigger, "export_per_window")
-
-
-class BatchCountSink:
-    """foreachBatch sink keeping posts per arrival interval, empty intervals as 0, exact."""
-
-    def __init__(self, spark: SparkSession, table: str, state_path: str, time_col: str = "received_at",
-                 seconds: int = 10) -> None:
-        self.spark, self.table, self.time_col, self.seconds = spark, table, time_col, seconds
-        self.log = DeltaLog(spark, state_path, [], seconds)
-        _create_table(spark, table, "batch_start TIMESTAMP, posts BIGINT", "batch_hour")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        deltas = self.log.write(batch, self.time_col, batch_id)
-        try:
-            self._update(deltas)
-        finally:
-            deltas.unpersist()
-
-    def _update(self, deltas: DataFrame) -> None:
-        new = deltas.agg(F.min("bucket_us").alias("lo"), F.max("bucket_us").alias("hi")).first()
-        if new is None or new["lo"] is None:
-            return
-        # The output already spans the earlier batches: its ends, in its first and last partition, are the earlier bounds.
-        start = F.unix_micros("batch_start")
-        parts = self.spark.sql(f"SHOW PARTITIONS {self.table}").agg(F.min("partition"), F.max("partition")).first()
-        edges = [p.partition("=")[2] for p in parts if p]
-        before = (self.spark.table(self.table).where(F.col("batch_hour").isin(edges))
-                  .agg(F.min(start).alias("lo"), F.max(start).alias("hi")).first())
-        hours = set(_hours(deltas, F.col("bucket_us"), F.col("bucket_us")))
-        if before is None or before["lo"] is None:
-            lo, hi = new["lo"], new["hi"]
-            hours.update(_span(lo, hi))
-        else:
-            lo, hi = min(new["lo"], before["lo"]), max(new["hi"], before["hi"])
-            hours.update(_span(lo, before["lo"]))
-            hours.update(_span(before["hi"], hi))
-        hours = sorted(hours)
-        step = self.seconds * _US
-        counts = self.log.totals(hours)
-        dense = self.spark.createDataFrame([(h,) for h in hours], "h long").select(
-            F.explode(F.sequence(F.greatest(F.col("h"), F.lit(lo)),
-                                 F.least(F.col("h") + F.lit(HOUR_US - step), F.lit(hi)),
-                                 F.lit(step))).alias("bucket_us"), F.lit(0).cast("bigint").alias("n"))
-        merged = (counts.unionByName(dense).groupBy("bucket_us").agg(F.sum("n").alias("posts"))
-                  .where((F.col("bucket_us") >= lo) & (F.col("bucket_us") <= hi))
-                  .select(F.timestamp_micros("bucket_us").alias("batch_start"), "posts"))
-        merged = _in_hours(merged, "batch_start", hours)
-        _overwrite_partitions(merged.withColumn("batch_hour", hour_key(F.col("batch_start"))), self.table, "batch_hour")
-
-
-def start_batch_counts(posts: DataFrame, table: str, state_path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    sink = BatchCountSink(posts.sparkSession, table, state_path)
-    return _start(posts.select("received_at"), sink, checkpoint, trigger, "batch_counts")
-
-
-class HourlyCountSink:
-    """foreachBatch sink keeping exact counts per (hour, keys) in a table partitioned by hour."""
-
-    def __init__(self, spark: SparkSession, table: str, state_path: str, keys: list[str],
-                 time_col: str, schema: T.StructType) -> None:
-        self.table, self.keys, self.time_col = table, keys, time_col
-        self.log = DeltaLog(spark, state_path, keys, 3600)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        _create_table(spark, table, f"hour_start TIMESTAMP, {cols}, posts BIGINT", "hour_key")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        deltas = self.log.write(batch, self.time_col, batch_id)
-        try:
-            hours = _hours(deltas, F.col("bucket_us"), F.col("bucket_us"))
-            if not hours:
-                return
-            rows = self.log.totals(hours).select(F.timestamp_micros("bucket_us").alias("hour_start"), *self.keys,
-                                                 F.col("n").alias("posts"))
-            rows = _in_hours(rows, "hour_start", hours)
-            _overwrite_partitions(rows.withColumn("hour_key", hour_key(F.col("hour_start"))), self.table, "hour_key")
-        finally:
-            deltas.unpersist()
-
-
-def start_hourly_counts(rows: DataFrame, keys: list[str], table: str, state_path: str, checkpoint: str,
-                        time_col: str = "created_at", trigger: dict | None = None,
-                        name: str = "hourly_counts") -> StreamingQuery:
-    schema = T.StructType([f for f in rows.schema.fields if f.name in keys])
-    sink = HourlyCountSink(rows.sparkSession, table, state_path, keys, time_col, schema)
-    return _start(rows.select(time_col, *keys), sink, checkpoint, trigger, name)
+    Posts are scored inside the micro-batch, on plain DataFrames. Its counts are appended to a table of parts,
+    which the view sums.
+    """
+    parts = f"{view}_parts"
+    query = start_table_append(posts, parts, checkpoint, trigger, "coin_sentiment_hourly", lambda batch: core.coin_sentiment_counts(
+        core.keyword_sentiment_timed(batch, classifier), by_hour=True))
+    posts.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT hour_start, key_words, sentiment, sum(posts) AS posts "
+                           f"FROM {parts} GROUP BY hour_start, key_words, sentiment")
+    return query

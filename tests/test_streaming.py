@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import os
+import threading
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from postwatch.config import scratch_database, work_path
 from postwatch.operators import hashtags as H
-from postwatch.operators.sentiment import LexiconClassifier
+from postwatch.operators import model as M
+from postwatch.operators.sentiment import JoinLexiconClassifier, LexiconClassifier
 from postwatch.plans import core
+from postwatch.plans.hashtags import TRENDING_SCHEMA
 from postwatch.sources import sinks
 from postwatch.sources.tables import TWEETS_SCHEMA, read_posts_stream, to_posts
-from postwatch.streaming import jobs, rollups
+from postwatch.streaming import jobs, launcher, rollups
 from tests.conftest import spark_rows
 
 T0 = datetime(2024, 3, 4, tzinfo=timezone.utc)
@@ -60,73 +63,120 @@ def test_keyword_sentiment_stream_equals_batch(spark):
     assert spark_rows(spark.table(table)) == spark_rows(core.keyword_sentiment_rows(all_posts(spark), clf))
 
 
-def test_trending_stream_keeps_late_rows_and_replaces_windows(spark):
-    table = f"{scratch_database(spark, 's')}.popular_hashtags"
-    state, ckpt = work_path(spark, "state"), work_path(spark, "ckpt")
-    replay(spark, lambda s: rollups.start_trending_hashtags(core.watched_hashtags(s), table, state, ckpt,
-                                                            AVAILABLE_NOW, show_top=0))
-    got = spark.table(table).select("popular_hashtag_name", "counts", "window_end", "rank")
-    want = core.trending_hashtag_rows(all_posts(spark))
-    assert spark_rows(got) == spark_rows(want)
-    assert got.where("popular_hashtag_name = '#late'").count() == 30
-
-
-def test_sliding_and_batch_counts_stream(spark):
-    db = scratch_database(spark, "s")
-    replay(spark, lambda s: rollups.start_sliding_counts(H.hashtag_tokens(s, keep=["created_at"]), f"{db}.sc",
-                                                         work_path(spark, "st"), work_path(spark, "ck"),
-                                                         trigger=AVAILABLE_NOW))
-    assert spark_rows(spark.table(f"{db}.sc").select("window_end", "hashtag", "counts")) == spark_rows(
-        H.sliding_counts(H.hashtag_tokens(all_posts(spark), keep=["created_at"])))
-    replay(spark, lambda s: rollups.start_batch_counts(s, f"{db}.bc", work_path(spark, "st"),
-                                                       work_path(spark, "ck"), AVAILABLE_NOW))
-    assert spark_rows(spark.table(f"{db}.bc").select("batch_start", "posts")) == spark_rows(
-        H.batch_counts(all_posts(spark)))
-
-
-def test_trending_stream_rewrites_and_shows_only_what_changed(spark, capsys):
-    table = f"{scratch_database(spark, 't')}.trending"
-    state, ckpt = work_path(spark, "st"), work_path(spark, "ck")
+def test_trending_stream_keeps_late_rows_and_replaces_windows(spark, capsys):
+    view, ckpt = f"{scratch_database(spark, 's')}.popular_hashtags", work_path(spark, "ckpt")
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    before = set()
-
-    def files():
-        return {(r.window_block, r.f) for r in
-                spark.table(table).select("window_block", F.input_file_name().alias("f")).distinct().collect()}
-
-    def start(stream):
-        rollups.trending_table(spark, table)
-        before.update(files())
-        capsys.readouterr()
-        return rollups.start_trending_hashtags(core.watched_hashtags(stream), table, state, ckpt, AVAILABLE_NOW)
-
-    replay(spark, start, (SECOND, FIRST))
+    replay(spark, lambda s: [capsys.readouterr()] and rollups.start_trending_hashtags(core.watched_hashtags(s), view, ckpt, AVAILABLE_NOW), (SECOND, FIRST))
+    want = core.trending_hashtag_rows(all_posts(spark))
+    assert spark_rows(spark.table(view)) == spark_rows(want)
+    assert spark.table(view).where("popular_hashtag_name = '#late'").count() == 30
     # The last delivery's watched posts lie in the first ten seconds: windows that end from 00:00:10 to 00:05:00.
-    rewritten = {block for block, _ in before - files()}
-    assert len(rewritten) == 2 and len({block for block, _ in before}) > 2
     lines = capsys.readouterr().out.splitlines()
     assert [line[:19] for line in lines] == [str((T0 + timedelta(seconds=s)).replace(tzinfo=None)) for s in range(10, 301, 10)]
     assert lines[0].endswith("  1. #a (2)  2. #b (1)")
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
 
 
-def test_trending_stream_refuses_a_table_of_another_layout(spark):
+def test_replayed_window_counts_replace_themselves(spark):
+    changes = f"{scratch_database(spark, 's')}.changes"
+    write = rollups._changes(spark, changes, "window_end TIMESTAMP, hashtag STRING, counts BIGINT")
+    rows = lambda n: spark.createDataFrame([(T0, "#a", n), (T0 + timedelta(hours=2), "#a", 1)], "window_end timestamp, hashtag string, counts long")
+    for batch, n in ((0, 9), (1, 5), (1, 5)):
+        write(rows(n), batch, "window_end")
+    assert spark.table(changes).count() == 4
+    assert sorted(r.counts for r in spark.sql(rollups._latest_counts(changes)).collect()) == [1, 5]
+
+
+def test_sliding_and_batch_counts_stream(spark):
+    db = scratch_database(spark, "s")
+    checkpoints = work_path(spark, "ck"), work_path(spark, "ck")
+    replay(spark, lambda s: rollups.start_sliding_counts(H.hashtag_tokens(s, keep=["created_at"]), f"{db}.sc", checkpoints[0], trigger=AVAILABLE_NOW))
+    assert spark_rows(spark.table(f"{db}.sc")) == spark_rows(H.sliding_counts(H.hashtag_tokens(all_posts(spark), keep=["created_at"])))
+    replay(spark, lambda s: rollups.start_batch_counts(s, f"{db}.bc", checkpoints[1], AVAILABLE_NOW))
+    assert spark_rows(spark.table(f"{db}.bc")) == spark_rows(H.batch_counts(all_posts(spark)))
+
+
+def test_windowed_stream_does_not_replace_a_table(spark):
     table = f"{scratch_database(spark, 't')}.trending"
     spark.sql(f"CREATE TABLE {table} (popular_hashtag_name STRING, counts BIGINT) USING parquet")
-    with pytest.raises(ValueError, match="another layout"):
-        rollups.trending_table(spark, table)
+    with pytest.raises(AnalysisException):
+        rollups.start_trending_hashtags(core.watched_hashtags(all_posts(spark)), table, work_path(spark, "ck"))
+    assert spark.table(table).columns == ["popular_hashtag_name", "counts"]
 
 
 def test_per_window_folders_stream(spark):
-    from postwatch.plans.hashtags import TRENDING_SCHEMA
-    from postwatch.sources.sinks import read_per_window
-    out = work_path(spark, "pw")
-    replay(spark, lambda s: rollups.start_export_per_window(core.watched_hashtags(s), out, work_path(spark, "st"),
-                                                            work_path(spark, "ck"), AVAILABLE_NOW))
-    got = read_per_window(spark, out, TRENDING_SCHEMA)
+    out, ckpt, changes = work_path(spark, "pw"), work_path(spark, "ck"), f"{scratch_database(spark, 's')}.changes"
+    replay(spark, lambda s: rollups.start_export_per_window(core.watched_hashtags(s), out, changes, ckpt, AVAILABLE_NOW))
+    got = sinks.read_per_window(spark, out, TRENDING_SCHEMA)
     assert spark_rows(got) == spark_rows(core.trending_hashtag_rows(all_posts(spark)))
 
 
+def test_hourly_sentiment_stream_takes_any_classifier(spark):
+    lexicon = spark.createDataFrame([("great", 1), ("late", -1)], "word string, weight int")
+    labels = [(i, text, c) for i, (text, c) in enumerate([("Great!", 4), ("late now", 1), ("so so", 2)] * 9)]
+    model = M.fit(spark.createDataFrame(labels, "label_id long, sentence string, class int"), max_iter=5)
+    for classifier in (LexiconClassifier.from_table(lexicon), JoinLexiconClassifier(lexicon), M.ModelClassifier(model)):
+        view, ckpt = f"{scratch_database(spark, 'h')}.hourly", work_path(spark, "ck")
+        replay(spark, lambda s: rollups.start_coin_sentiment_hourly(s, classifier, view, ckpt, AVAILABLE_NOW))
+        want = core.coin_sentiment_counts(core.keyword_sentiment_timed(all_posts(spark), classifier), by_hour=True)
+        assert spark_rows(spark.table(view)) == spark_rows(want) and want.count() > 2
+
+
+def _run(arguments, spark):
+    """Launch a job in a thread of its own; returns the thread and the errors it ended with."""
+    errors = []
+
+    def main():
+        try:
+            launcher.main(arguments, spark)
+        except Exception as error:
+            errors.append(error)
+
+    thread = threading.Thread(target=main, daemon=True)
+    thread.start()
+    return thread, errors
+
+
+def _active(spark, name):
+    for _ in range(600):
+        found = [q for q in spark.streams.active if q.name == name]
+        if found:
+            return found[0]
+        time.sleep(0.1)
+    raise AssertionError(f"{name} did not start")
+
+
+def test_launcher_runs_one_job_until_stopped_and_resumes(spark):
+    landing, lexicon = work_path(spark, "landing"), work_path(spark, "lexicon")
+    spark.createDataFrame([("great", 1)], "word string, weight int").write.parquet(lexicon)
+    table = f"{scratch_database(spark, 'l')}.crypto_sentiments"
+    arguments = ["--posts", landing, "--lexicon", lexicon, "--output", table, "--checkpoint", work_path(spark, "ck")]
+    for part in (FIRST, SECOND):
+        spark.createDataFrame(part, TWEETS_SCHEMA).write.mode("append").parquet(landing)
+        thread, errors = _run(arguments, spark)
+        query = _active(spark, "keyword_sentiment")
+        query.processAllAvailable()
+        assert thread.is_alive() and [q.name for q in spark.streams.active] == ["keyword_sentiment"]
+        query.stop()
+        thread.join(60)
+        assert not thread.is_alive() and not errors
+    assert spark_rows(spark.table(table)) == spark_rows(core.keyword_sentiment_rows(all_posts(spark), LexiconClassifier({"great": 1})))
+
+
+def test_launcher_fails_loudly(spark, tmp_path):
+    landing, lexicon = str(tmp_path / "landing"), work_path(spark, "lexicon")
+    spark.createDataFrame([("great", 1)], "word string, weight int").write.parquet(lexicon)
+    spark.createDataFrame(FIRST, TWEETS_SCHEMA).write.parquet(landing)
+    # A file that is no Parquet, as a failed delivery would leave it.
+    (tmp_path / "landing" / "part-broken.parquet").write_text("broken")
+    arguments = ["enriched_export", "--posts", landing, "--lexicon", lexicon, "--output", work_path(spark, "out"), "--checkpoint", work_path(spark, "ck")]
+    thread, errors = _run(arguments, spark)
+    thread.join(120)
+    assert not thread.is_alive() and isinstance(errors[0], StreamingQueryException)
+    with pytest.raises(ValueError, match="no job"):
+        launcher.start("other", None, None, "", "")
+
+
 def test_preview_runs_each_batch(spark):
     """The console preview consumes every micro-batch (its printout goes to the JVM's stdout)."""
     seen = []
@@ -148,28 +198,23 @@ def _posts_stream(spark, path, rows):
 
 
 def test_stream_and_batches_share_a_table_and_a_folder(spark, tmp_path):
-    table, folder = "shared_by_stream_and_batch", str(tmp_path / "json")
+    table, folder = f"{scratch_database(spark, 's')}.shared", str(tmp_path / "json")
     first, last = ([(i, "x")] for i in (1, 9))
     spark.createDataFrame(first, "id long, text string").write.format("parquet").saveAsTable(table)
     spark.createDataFrame(first, "id long, text string").write.json(folder)
     stream = _posts_stream(spark, str(tmp_path / "in"), [(2, "y"), (3, "z")])
-    now = {"availableNow": True}
-    jobs.start_table_append(stream, table, str(tmp_path / "c1"), now).awaitTermination()
-    jobs.start_files_append(stream, folder, "json", str(tmp_path / "c2"), now).awaitTermination()
+    jobs.start_table_append(stream, table, str(tmp_path / "c1"), AVAILABLE_NOW).awaitTermination()
+    jobs.start_files_append(stream, folder, "json", str(tmp_path / "c2"), AVAILABLE_NOW).awaitTermination()
     spark.createDataFrame(last, "id long, text string").write.insertInto(table)
     spark.createDataFrame(last, "id long, text string").write.mode("append").json(folder)
-    for found in (spark.table(table), spark.read.schema("id long").json(folder)):
+    for found in (spark.table(table), spark.newSession().table(table), sinks.read_json_lines(spark, folder, "id long")):
         assert sorted(r.id for r in found.collect()) == [1, 2, 3, 9]
-    spark.sql(f"DROP TABLE {table}")
-
-
-def test_replayed_batch_neither_loses_nor_doubles_rows(spark, tmp_path):
-    folder, batch = str(tmp_path / "out"), spark.range(100).repartition(4)
-    sinks.append_once(batch, folder, "parquet", "s", 0)
-    # As after a stop in the middle of the moves: two finished files are still waiting.
-    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-"))[:2]:
-        os.rename(f"{folder}/{name}", f"{folder}/_waiting/s/0/{name}")
-    assert spark.read.parquet(folder).count() < 100
-    for _ in range(2):
-        sinks.append_once(batch, folder, "parquet", "s", 0)
-    assert sorted(r.id for r in spark.read.parquet(folder).collect()) == list(range(100))
+
+
+def test_replayed_batch_neither_loses_nor_doubles_rows(spark):
+    table = f"{scratch_database(spark, 's')}.rows"
+    spark.range(5).write.format("parquet").saveAsTable(table)
+    sinks.find_in_subfolders(spark, table)
+    for batch, rows in ((0, 100), (1, 10), (1, 10)):
+        sinks.insert_batch(spark.range(rows).repartition(4), table, "s", batch)
+    assert spark.table(table).count() == 115
