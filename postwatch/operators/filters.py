@@ -45,9 +45,9 @@ def has_keyword_filter(df: DataFrame, key_col: str = "key_words") -> DataFrame:
 def latest_posts(posts: DataFrame) -> DataFrame:
     """One row per post id: its latest delivery (latest arrival, then highest retweet count).
 
-    Landed copies and re-deliveries of a post collapse into one row. This is one hash
-    aggregation on the post id with partial aggregation before the shuffle; a post has
-    only a handful of deliveries, so no key is hot.
+    Landed copies and re-deliveries of a post collapse into one row. This is one aggregation
+    on the post id, partial before the shuffle; rows with text are aggregated by sorting. A
+    post has only a handful of deliveries, so no key is hot.
     """
     others = [c for c in posts.columns if c != "post_id"]
     order = F.struct(F.col("received_at"), F.col("retweet_count"))

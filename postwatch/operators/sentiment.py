@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postwatch.config import materialize
 from postwatch.functions import sentiment as S
 from postwatch.functions.text import utf16_length
 from postwatch.operators.partitioning import spread
@@ -112,10 +113,10 @@ def with_scored_sentences(df: DataFrame, classifier, text_col: str = "text") ->
     if classifier.is_expression:
         return df.withColumn(SCORED, _scored_by_expression(F.col(text_col), classifier))
     # One row per sentence (and one for a post without any), carrying the post's columns,
-    # then one regrouping by a row id. The id is assigned and consumed in a single
-    # lineage branch, so every sentence of a row carries the same id, even on a retry.
+    # then one regrouping by a row id. The numbered rows are written down first: a task
+    # that runs again would number rows that arrive in another order differently.
     columns = df.columns
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    keyed = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
     exploded = (keyed.select("*", F.posexplode_outer(S.sentence_texts(text_col)).alias("pos", "sentence"))
                 .withColumn("_has", F.col("sentence").isNotNull())
                 .withColumn("sentence", F.coalesce(F.col("sentence"), F.lit("")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwatch.config import HASHTAG_TABLE, TOP_K, WATCH_LIST_A, scratch_database, work_path
+from postwatch.config import HASHTAG_TABLE, TOP_K, WATCH_LIST_A, materialize, scratch_database, work_path
 from postwatch.operators import hashtags as H
 from postwatch.plans import core
 from postwatch.plans.common import posts
@@ -57,11 +57,11 @@ def trending_hashtags(spark: SparkSession, sf_dir: str, table: str | None = None
     """Ranked sliding counts of list-A posts, appended by name to the hashtag table (a new
     database's, unless one is named, created if absent); returns the table's contents."""
     table = table or f"{scratch_database(spark, 'trending')}.{HASHTAG_TABLE}"
-    sinks.save_append(trending_rows(spark, sf_dir), table)
-    saved = spark.table(table)
+    rows = materialize(trending_rows(spark, sf_dir))
+    sinks.save_append(rows, table)
     if show:
-        H.print_top(saved, TOP_K)
-    return saved
+        H.print_top(rows, TOP_K)
+    return spark.table(table)
 
 
 def hashtag_rank_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
