@@ -26,7 +26,11 @@ from postwatch.llm.words import groups, mix, shingle_sets, small
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-FREQUENCY_BITS = 20
+# Shingles are counted in two tables: a coarse one for very frequent ones, and a fine one, with about one slot
+# for each shingle up to its largest size, that tells shared shingles from unique ones.
+COARSE_BITS = 20
+FINE_BITS = 26
+FINE_MOST = 255
 SKETCH_WORDS = 8  # of 64 bits each
 # Independent sketches of a set. Two elements in one cell hide each other, but rarely in every sketch.
 SKETCHES = 2
@@ -54,8 +58,20 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> _U(64 - FREQUENCY_BITS)).astype(np.int64)
+def _slots(shingles: np.ndarray, slots: int) -> np.ndarray:
+    return (shingles >> _U(65 - slots.bit_length())).astype(np.int64)
+
+
+def _sum_up_to_most(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    both = a + b
+    both[both < a] = FINE_MOST
+    return both
+
+
+def frequencies(shingles: np.ndarray, coarse: np.ndarray, fine: np.ndarray) -> np.ndarray:
+    """About how many texts hold each shingle."""
+    found = fine[_slots(shingles, len(fine))].astype(np.float32)
+    return np.where(found < FINE_MOST, found, np.maximum(coarse[_slots(shingles, len(coarse))], found))
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,34 +80,36 @@ def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[int, np.ndarray]]:
         yield from enumerate(shingle_sets(texts[a:b], k), a)
 
 
-def _profile(docs: DataFrame, k: int) -> DataFrame:
+def _profile(docs: DataFrame, k: int, fine_slots: int) -> DataFrame:
     """Per text its set size, key and sketch; per partition one row with its shingle frequencies."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()),
-                            ("sketch", pa.list_(pa.int64())), ("counts", pa.binary())])
-        counts = np.zeros(1 << FREQUENCY_BITS, np.uint32)
+                            ("sketch", pa.list_(pa.int64())), ("coarse", pa.binary()), ("fine", pa.binary())])
+        coarse, fine = np.zeros(1 << COARSE_BITS, np.uint32), np.zeros(fine_slots, np.uint8)
         for batch in small(batches):
             rows = []
             for i, s in _sets(batch, k):
-                counts[_slots(s)] += 1
+                coarse[_slots(s, len(coarse))] += 1
+                at = _slots(s, fine_slots)
+                fine[at] += fine[at] < FINE_MOST
                 rows.append((len(s), _set_key(s), _sketch(s)))
             n, key, sketch = zip(*rows) if rows else ((), (), ())
             columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(key, pa.int64()),
-                       pa.array(sketch, pa.list_(pa.int64())), pa.nulls(len(rows), pa.binary())]
+                       pa.array(sketch, pa.list_(pa.int64())), *[pa.nulls(len(rows), pa.binary())] * 2]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
-        yield pa.RecordBatch.from_pylist([{"counts": pack(counts)}], schema=schema)
+        yield pa.RecordBatch.from_pylist([{"coarse": pack(coarse), "fine": pack(fine)}], schema=schema)
 
-    return docs.mapInArrow(run, "doc_id long, n long, node long, sketch array<long>, counts binary")
+    return docs.mapInArrow(run, "doc_id long, n long, node long, sketch array<long>, coarse binary, fine binary")
 
 
-def prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+def prefix(shingles: np.ndarray, often: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a set, and how many of its shingles a similar set's prefix must share.
 
-    ``frequency`` orders shingles and estimates costs; any values give right results. With m matches
-    asked for, at most (entries read) / m pairs can pass, so m balances a longer prefix against fewer pairs.
+    ``often``, about how many texts hold each shingle, orders them and estimates costs; any values give right
+    results. With m matches asked for, at most (entries read) / m pairs can pass, so m balances a longer
+    prefix against fewer pairs.
     """
     n = len(shingles)
-    often = frequency[_slots(shingles)]
     order = np.lexsort((shingles, often))
     overlap = -(-percent * n // 100)  # any similar set shares at least this many
     most = min(MAX_MATCHES, overlap)
@@ -107,7 +125,7 @@ def _postings(docs: DataFrame, k: int, percent: int, frequency) -> DataFrame:
             tokens, nodes, needs, at = [np.zeros(0, _U)], [], [], []
             for _, s in _sets(batch, k):
                 if len(s):
-                    found, matches = prefix(s, often, percent)
+                    found, matches = prefix(s, frequencies(s, *often), percent)
                     tokens.append(found)
                     nodes.append(_set_key(s))
                     needs.append(matches)
@@ -210,12 +228,17 @@ def drop_near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int =
 def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The groups of ``near_duplicates`` for documents (doc_id, text) that all have an id."""
     spark = docs.sparkSession
-    profile = materialize(_profile(docs, k))
-    counts = gather(profile.where("counts is not null").select("counts"), "uint32", 1 << FREQUENCY_BITS, np.add)
+    # A word has about five letters, and a text about as many shingles as words.
+    letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    fine_slots = 1 << min(FINE_BITS, max(COARSE_BITS, (letters // 5).bit_length()))
+    profile = materialize(_profile(docs, k, fine_slots))
+    tables = profile.where("coarse is not null")
+    coarse = gather(tables.select("coarse"), "uint32", 1 << COARSE_BITS, np.add)
+    fine = gather(tables.select("fine"), "uint8", fine_slots, _sum_up_to_most)
     # Only what stands out from the even load of hashing says that a shingle is frequent.
-    frequency = spark.sparkContext.broadcast(np.maximum(counts.astype(np.float32) - counts.mean(), 0) + 1)
+    frequency = spark.sparkContext.broadcast((np.maximum(coarse.astype(np.float32) - coarse.mean(), 0) + 1, fine))
 
-    rows = profile.where("counts is null").select("doc_id", "n", "node", "sketch")
+    rows = profile.where("coarse is null").select("doc_id", "n", "node", "sketch")
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes)

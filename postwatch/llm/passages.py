@@ -77,7 +77,7 @@ def _first_votes(windows: np.ndarray, text: np.ndarray, votes: np.ndarray) -> np
 
 
 def _pieces(docs: DataFrame, window: int, shared, hot) -> DataFrame:
-    """Runs of windows around one place of a shared anchor: doc_id, start, shard_key, words (32-bit codes).
+    """Runs of windows around one place of a shared anchor: doc_id, text_key, start, shard_key, words (32-bit codes).
 
     Where ``docs`` has votes, also the votes for each window, and need.
     """
@@ -101,7 +101,7 @@ def _pieces(docs: DataFrame, window: int, shared, hot) -> DataFrame:
                 last = np.append(first[1:], len(use))[: len(first)] - 1
                 codes = (words.hashes >> np.uint64(32)).astype(np.uint32).tobytes()
                 runs = [codes[4 * x : 4 * (y + window)] for x, y in zip(begin[first].tolist(), begin[last].tolist())]
-                columns = {"doc_id": ids.take(pa.array(text[first] + a)), "start": pa.array((begin - words.at[text])[first].astype(np.int32)),
+                columns = {"doc_id": ids.take(pa.array(text[first] + a)), "text_key": batch.column("text_key").take(pa.array(text[first] + a)), "start": pa.array((begin - words.at[text])[first].astype(np.int32)),
                            "shard_key": pa.array(key[first]), "words": pa.array(runs, pa.binary())}
                 if voted:
                     votes = _first_votes(run_hashes(words.hashes, window)[begin], text, batch.column("votes").to_numpy()[a:b])
@@ -109,7 +109,7 @@ def _pieces(docs: DataFrame, window: int, shared, hot) -> DataFrame:
                     columns["need"] = batch.column("need").take(pa.array(text[first] + a))
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.mapInArrow(run, "doc_id long, start int, shard_key long, words binary" + ", votes array<long>, need long" * voted)
+    return docs.mapInArrow(run, "doc_id long, text_key int, start int, shard_key long, words binary" + ", votes array<long>, need long" * voted)
 
 
 # Finds for every window the smallest document that holds it. Gets the codes of a shard, the places where windows
@@ -180,14 +180,21 @@ def _searched(pieces: DataFrame, window: int, search: Search) -> DataFrame:
     return pieces.repartition("shard_key").sortWithinPartitions("shard_key").mapInArrow(run, "piece long, holders array<long>")
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text_key", F.hash("text"))
+
+
 def covered_windows(docs: DataFrame, window: int, search: Search, hot_documents: int = HOT_DOCUMENTS) -> DataFrame:
-    """The windows of each document that ``search`` finds in a smaller one: doc_id, starts, windows.
+    """The windows of each document that ``search`` finds in a smaller one: doc_id, text_key, starts, windows.
+
+    ``text_key`` is a hash of the text (``with_text_key``), which tells documents with the same id apart.
 
     ``docs`` has doc_id, text and salt; texts match only under equal salts. Bit i of an entry of ``windows``
     stands for the window that begins i words after the same entry of ``starts``. With the further columns votes
     and need, ``search`` decides by the sum of the votes of all documents that hold a window. Need depends on the salt only.
     """
     context = docs.sparkSession.sparkContext
+    docs = with_text_key(docs)
     anchors = materialize(_anchors(docs, window).groupBy("anchor").count().where("count > 1"))
     shared = context.broadcast(id_filter(anchors.select("anchor")))
     hot = context.broadcast(id_filter(anchors.where(F.col("count") > hot_documents).select("anchor")))
@@ -201,8 +208,8 @@ def covered_windows(docs: DataFrame, window: int, search: Search, hot_documents:
     distinct = pieces.groupBy("piece", "words", "shard_key").agg(*figures)
     found = materialize(_searched(distinct, window, search))
     covered = F.expr("aggregate(transform(holders, (h, i) -> if(h < doc_id, shiftleft(1, i), 0)), 0, (a, b) -> a | b)")
-    covered = pieces.select("doc_id", "start", "piece").join(found, "piece").select("doc_id", "start", covered.alias("windows"))
-    return covered.where("windows != 0").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
+    covered = pieces.select("doc_id", "text_key", "start", "piece").join(found, "piece").select("doc_id", "text_key", "start", covered.alias("windows"))
+    return covered.where("windows != 0").groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
 
 
 def removed_words(n: int, starts: pa.Scalar, windows: pa.Scalar, window: int) -> np.ndarray:
@@ -246,4 +253,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, hot_documents: int = H
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[a:b], *map(pa.array, zip(*rows))], ["doc_id", "n_words", "n_removed", "text", "kept_sha256"])
 
-    return docs.join(covered, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string, kept_sha256 string")
+    return with_text_key(docs).join(covered, ["doc_id", "text_key"], "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string, kept_sha256 string")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.35
 MIN_SCORE = 0.5
+# Matches whose offsets are summed at a time.
+MATCH_BLOCK = 256
 
 
 def _digits(match: Column) -> Column:
@@ -58,7 +60,7 @@ _PART = r"0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # A match begins where its first run of characters begins, or where the last match ended (\G): looking
 # only there finds the same matches as trying every character, without rescanning long runs.
 BASE_KINDS = (
-    Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+", lambda m: F.lit(True)),
+    Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True)),
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^{_PART}(\.{_PART}){{3}}$")),
     Kind("card", "[0-9][ -]?[0-9]", r"(?<![0-9])[0-9](?:[ -]?[0-9])++",
          lambda m: F.length(_digits(m)).between(12, 19) & luhn_valid(_digits(m))),
@@ -100,24 +102,47 @@ def _score(kind: Kind, text: Column, start: Column, end: Column) -> Column:
     return F.lit(kind.score) + F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
 
 
-def _spans(kind: Kind, order: int, text: Column) -> Column:
-    """The confirmed spans of one kind: array of (start, order, kind, end, score), by start.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once, however often and in whatever lambda it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    Matches and the pieces between them add up to the text, which gives the offsets.
+
+def _placed(pairs: Column) -> Column:
+    """The start, end and match of (match, gap before it) pairs.
+
+    Lists grow by copying, so matches are summed in blocks first, and then each block from where it begins.
     """
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
+    length = lambda item: item["gap"] + F.length(item["match"])
 
     def add(state: Column, item: Column) -> Column:
-        start = state["at"] + item["gap"]
-        end = start + F.length(item["match"])
+        start, end = state["at"] + item["gap"], state["at"] + length(item)
         span = F.struct(start.alias("start"), end.alias("end"), item["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
     empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,match:string>>")
+
+    def from_blocks(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda at, item: at + length(item)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda at, size: F.concat(at, F.array(F.element_at(at, -1) + size)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda block, at: F.aggregate(
+            block, F.struct(at.alias("at"), empty.alias("found")), add, lambda state: state["found"])))
+
+    def cut(pairs: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(MATCH_BLOCK))
+        return F.transform(begins, lambda i: F.slice(pairs, i, F.lit(MATCH_BLOCK)))
+
+    return _once(_once(pairs, cut), from_blocks)
+
+
+def _spans(kind: Kind, order: int, text: Column) -> Column:
+    """The confirmed spans of one kind: array of (start, order, kind, end, score), by start.
+
+    Matches and the pieces between them add up to the text, which gives the offsets.
+    """
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
     pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda s: s["found"])
-    good = F.filter(found, lambda s: kind.valid(s["match"]) & (_score(kind, text, s["start"], s["end"]) >= MIN_SCORE))
+    good = F.filter(_placed(pairs), lambda s: kind.valid(s["match"]) & (_score(kind, text, s["start"], s["end"]) >= MIN_SCORE))
     spans = F.transform(good, lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), s["end"].alias("end"),
         _score(kind, text, s["start"], s["end"]).alias("score")))

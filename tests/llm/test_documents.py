@@ -247,3 +247,20 @@ def test_null_and_repeated_ids(spark):
     assert {(r.doc_id, r.n_removed) for r in passages.remove_repeats(odd).collect()} == {(None, 0), (3, 0), (5, 30)}
     for result in (shards.assign_shards(odd, 10), mixing.mix_plan(odd), bpe.encode(odd), pii.find_pii(odd)):
         assert result.count() == 6
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    words = lambda a, n: " ".join(f"w{i}" for i in range(a, a + n))
+    texts = [(1, words(0, 40)), (3, words(0, 40) + " end"), (3, "short text"), (3, words(500, 60))]
+    found = {r.n_words: r for r in passages.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert {n: r.n_removed for n, r in found.items()} == {40: 0, 41: 40, 2: 0, 60: 0}
+
+
+def test_long_and_many_matches_of_personal_data(spark):
+    # Made-up addresses and numbers.
+    texts = [("a@b" + ".c" * 200_000, 1), ("x@y.z " * 100_000, 100_000), ("1 " * 200_000, 0), ("", 0)]
+    for text, emails in texts:
+        found = pii.find_pii(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert len(found.base) == emails
+        if emails > 1:
+            assert [(s.start, s.end) for s in found.base] == [(6 * i, 6 * i + 5) for i in range(emails)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +112,16 @@ def test_pipeline(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert out.join(docs, "doc_id", "left_anti").count() == 0 and out.where(F.size("ids") != F.col("n_tokens")).count() == 0
     assert out.count() > 0.5 * docs.count()
+
+
+def test_article_paragraphs_keep_their_text_whatever_their_class():
+    html = ("<article><p class='share-price'>Up 3%.</p><p id=notice-period>One month.</p><div class='share-bar'>Share</div>"
+            "<p class='advert'>Buy</p></article>")
+    assert [t for k, t in text_blocks(html) if k == ARTICLE] == ["Up 3%.", "One month."]
+
+
+def test_broken_markup_takes_linear_time():
+    begin = time.process_time()
+    for piece in ("</i>", "<b></i>", "</p>", "<div></p>", '<a title="x>', "<a '", '<i x="'):
+        text_blocks("<div>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begin < 40
