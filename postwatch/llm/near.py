@@ -29,7 +29,7 @@ PERCENT = 80
 # Shingles are counted in two tables: a coarse one for very frequent ones, and a fine one, with about one slot
 # for each shingle up to its largest size, that tells shared shingles from unique ones.
 COARSE_BITS = 20
-FINE_BITS = 26
+FINE_BITS = 25
 FINE_MOST = 255
 SKETCH_WORDS = 8  # of 64 bits each
 # Independent sketches of a set. Two elements in one cell hide each other, but rarely in every sketch.
@@ -63,9 +63,9 @@ def _slots(shingles: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _sum_up_to_most(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    both = a + b
-    both[both < a] = FINE_MOST
-    return both
+    added = FINE_MOST - a
+    np.minimum(added, b, out=added)
+    return np.add(added, a, out=added)
 
 
 def frequencies(shingles: np.ndarray, coarse: np.ndarray, fine: np.ndarray) -> np.ndarray:

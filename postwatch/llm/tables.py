@@ -14,7 +14,7 @@ FILTER_BITS = 26
 
 
 def pack(table: np.ndarray) -> bytes:
-    return zlib.compress(table.tobytes(), 1)
+    return zlib.compress(np.ascontiguousarray(table), 1)
 
 
 def gather(df: DataFrame, dtype: str, size: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
