@@ -29,7 +29,7 @@ PERCENT = 80
 # Shingles are counted in two tables: a coarse one for very frequent ones, and a fine one, with about one slot
 # for each shingle up to its largest size, that tells shared shingles from unique ones.
 COARSE_BITS = 20
-FINE_BITS = 25
+FINE_BITS = 23
 FINE_MOST = 255
 SKETCH_WORDS = 8  # of 64 bits each
 # Independent sketches of a set. Two elements in one cell hide each other, but rarely in every sketch.
