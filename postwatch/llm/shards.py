@@ -15,6 +15,10 @@ def _prefix(hashed: str, bits: int):
     return F.shiftright(F.col(hashed), HASH_BITS - bits)
 
 
+def _row_hash(id_col: str, text_col: str):
+    return F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - HASH_BITS)
+
+
 def _leaves(cells: DataFrame, low: int, high: int, limit: int) -> DataFrame:
     """Give each ``cell`` (a prefix of ``high`` bits) the shallowest depth in low..high whose bucket fits.
 
@@ -28,7 +32,7 @@ def _leaves(cells: DataFrame, low: int, high: int, limit: int) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, limit_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The shard of every row: doc_id, n_bytes, shard (hash-prefix bits), depth, shard_bytes, shard_docs, fits.
+    """The shard of every row: doc_id, n_bytes, shard (hash-prefix bits), depth, shard_bytes, shard_docs, fits, row_hash.
 
     Rows hash by id and text, so neither a repeated id nor a repeated text keeps rows together. Buckets
     split bit by bit until their texts take at most ``limit_bytes``. ``fits`` is false only for a row that
@@ -38,7 +42,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, id_col: str = "doc_id", tex
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
-        F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - HASH_BITS).alias("hashed"),
+        _row_hash(id_col, text_col).alias("hashed"),
     )
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     depth = min(HASH_BITS, max(0, math.ceil(math.log2(max(1.0, total / limit_bytes)))) + SPARE_BITS)
@@ -52,16 +56,21 @@ def assign_shards(docs: DataFrame, limit_bytes: int, id_col: str = "doc_id", tex
     own = F.struct(F.lit(HASH_BITS).alias("depth"), F.col("cell").alias("prefix"), "bytes", "n")
     deeper = single.join(_leaves(single, depth + 1, HASH_BITS, limit_bytes), "cell", "left").select(
         F.col("cell").alias("hashed"), F.coalesce("leaf", own).alias("leaf"))
-    both = placed.where("leaf is not null").select("doc_id", "n_bytes", "leaf").unionByName(
-        rest.join(deeper, "hashed").select("doc_id", "n_bytes", "leaf"))
+    both = placed.where("leaf is not null").select("doc_id", "n_bytes", "hashed", "leaf").unionByName(
+        rest.join(deeper, "hashed").select("doc_id", "n_bytes", "hashed", "leaf"))
     bits = F.lpad(F.bin("leaf.prefix"), F.col("leaf.depth"), F.lit("0"))
     return both.select(
         "doc_id", "n_bytes", F.when(F.col("leaf.depth") == 0, "").otherwise(bits).alias("shard"),
         F.col("leaf.depth").alias("depth"), F.col("leaf.bytes").alias("shard_bytes"),
-        F.col("leaf.n").alias("shard_docs"), (F.col("leaf.bytes") <= limit_bytes).alias("fits"))
+        F.col("leaf.n").alias("shard_docs"), (F.col("leaf.bytes") <= limit_bytes).alias("fits"),
+        F.col("hashed").alias("row_hash"))
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` as Parquet with one folder for each shard of ``assign_shards``; ids must be unique."""
-    placed = docs.join(shards.select(F.col("doc_id").alias(id_col), F.col("shard").alias("_shard")), id_col)
-    placed.repartition("_shard").write.partitionBy("_shard").parquet(path)
+def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write ``docs`` as Parquet with one folder, ``_shard=...``, for each shard of ``assign_shards``.
+
+    Rows find their shard by the hash of id and text, so rows without an id and repeated rows are all written.
+    """
+    placed = shards.select("row_hash", F.col("shard").alias("_shard")).distinct()
+    found = docs.join(placed, _row_hash(id_col, text_col) == F.col("row_hash")).select(docs["*"], "_shard")
+    found.repartition("_shard").write.partitionBy("_shard").parquet(path)

@@ -264,3 +264,13 @@ def test_long_and_many_matches_of_personal_data(spark):
         assert len(found.base) == emails
         if emails > 1:
             assert [(s.start, s.end) for s in found.base] == [(6 * i, 6 * i + 5) for i in range(emails)]
+
+
+def test_written_shards_hold_every_row(spark, tmp_path):
+    rows = [(i % 50 or None, f"text {i % 70}" if i % 9 else None) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = shards.assign_shards(docs, 200)
+    shards.write_shards(docs, placed, str(tmp_path / "out"))
+    written = spark.read.schema("doc_id long, text string, _shard string").parquet(str(tmp_path / "out"))
+    assert sorted(map(str, ((r.doc_id, r.text) for r in written.collect()))) == sorted(map(str, rows))
+    assert written.select("_shard").distinct().count() == placed.select("shard").distinct().count() > 5
