@@ -6,7 +6,8 @@ frequent, its prefix is lengthened, and correspondingly more shared shingles are
 is verified.
 
 Large groups of near copies would still give a pair for every two members. So each member is first
-compared with a few leading nodes per shared shingle, which links most of a group. Then only pairs between
+compared with a few leading nodes per shared shingle, which links most of a group: with the least of them,
+and then with those that it is not connected to yet. Then only pairs between
 nodes that are not linked that way are generated. Parity sketches of each set give a lower bound of the
 difference of two sets and drop hopeless pairs inside that join. No pair that may be similar is skipped.
 """
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from postwatch.config import materialize
 from postwatch.llm.components import components
@@ -34,6 +35,8 @@ FINE_MOST = 255
 SKETCH_WORDS = 8  # of 64 bits each
 # Independent sketches of a set. Two elements in one cell hide each other, but rarely in every sketch.
 SKETCHES = 2
+# Pairs are first compared by one in so many shingles: below half alike, they mostly differ too much there already.
+FIRST_PART = 5
 MAX_MATCHES = 16
 # Cost of a pair that shares a shingle, in units of reading one more entry of its list. It is low since sketches
 # rule out most pairs, while every further shared shingle repeats the pair.
@@ -119,15 +122,18 @@ def prefix(shingles: np.ndarray, often: np.ndarray, percent: int) -> tuple[np.nd
 
 
 def _postings(docs: DataFrame, k: int, percent: int, frequency) -> DataFrame:
+    """The prefix of every node: token, node, matches. Each task gives a node once, however many copies it reads."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
+        seen = set()
         for batch in small(batches):
             tokens, nodes, needs, at = [np.zeros(0, _U)], [], [], []
             for _, s in _sets(batch, k):
-                if len(s):
+                if len(s) and (node := _set_key(s)) not in seen:
+                    seen.add(node)
                     found, matches = prefix(s, frequencies(s, *often), percent)
                     tokens.append(found)
-                    nodes.append(_set_key(s))
+                    nodes.append(node)
                     needs.append(matches)
                     at.append(len(found))
             yield pa.RecordBatch.from_arrays(
@@ -150,45 +156,66 @@ def _may_link(percent: int, sketches: int) -> Column:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of representative ids whose whole sets reach the similarity."""
-    pairs = materialize(pairs)
+    """The pairs (a, b) of representative ids whose whole sets reach the similarity.
+
+    Most other pairs already differ too much in a part of their sets, so whole sets are sent for the rest only.
+    """
+    return _compared(docs, _compared(docs, materialize(pairs), k, percent, FIRST_PART), k, percent, 1).select("a", "b")
+
+
+def _compared(docs: DataFrame, pairs: DataFrame, k: int, percent: int, part: int) -> DataFrame:
+    """The pairs whose sets, or the same one in ``part`` of all shingles, differ no more than similar sets may."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
+    last = _U((2**64 - 1) // part)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             keep = in_filter(wanted.value, batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
-            part = batch.filter(pa.array(keep))
-            found = [s for _, s in _sets(part, k)]
+            found = batch.filter(pa.array(keep))
+            whole = [s for _, s in _sets(found, k)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([_set_key(s) for s in found], pa.int64()),
-                 pa.array([s.tobytes() for s in found], pa.binary())], ["id", "node", "shingles"])
+                [found.column("doc_id"), pa.array([_set_key(s) for s in whole], pa.int64()), pa.array(map(len, whole), pa.int64()),
+                 pa.array([s[: np.searchsorted(s, last, "right")].tobytes() for s in whole], pa.binary())],
+                ["id", "node", "n", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             good = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
+            for x, y, sizes in zip(batch.column("x"), batch.column("y"), batch.column("sizes").to_pylist()):
                 x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    found = docs.mapInArrow(sets, "id long, node long, shingles binary")
-    x = found.select(F.col("id").alias("a"), F.col("node").alias("node_a"), F.col("shingles").alias("x"))
-    y = found.select(F.col("id").alias("b"), F.col("node").alias("node_b"), F.col("shingles").alias("y"))
-    both = pairs.join(x, ["a", "node_a"]).join(y, ["b", "node_b"]).select("a", "b", "x", "y")
-    links = materialize(both.mapInArrow(compare, "a long, b long").distinct())
+                differ = len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+                # The similarity is (sizes - differ) / (sizes + differ), with the difference of the whole sets.
+                good.append((100 + percent) * differ <= (100 - percent) * sizes)
+            yield batch.select(["a", "b", "node_a", "node_b"]).filter(pa.array(good, pa.bool_()))
+
+    found = docs.mapInArrow(sets, "id long, node long, n long, shingles binary")
+    x = found.select(F.col("id").alias("a"), F.col("node").alias("node_a"), F.col("n").alias("n_a"), F.col("shingles").alias("x"))
+    y = found.select(F.col("id").alias("b"), F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("shingles").alias("y"))
+    both = pairs.join(x, ["a", "node_a"]).join(y, ["b", "node_b"])
+    both = both.select("a", "b", "node_a", "node_b", "x", "y", (F.col("n_a") + F.col("n_b")).alias("sizes"))
+    good = materialize(both.mapInArrow(compare, "a long, b long, node_a long, node_b long").distinct())
     wanted.unpersist()
-    return links
+    return good
+
+
+def _unconnected(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components, each once."""
+    for end in ("a", "b"):
+        pairs = pairs.join(found.toDF(end, f"label_{end}"), end, "left")
+    pairs = pairs.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
+    ends = F.struct("a", "node_a"), F.struct(F.col("b").alias("a"), F.col("node_b").alias("node_a"))
+    pairs = pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
+    return pairs.select(F.col("low.a").alias("a"), F.col("high.a").alias("b"), F.col("low.node_a").alias("node_a"), F.col("high.node_a").alias("node_b"))
 
 
 def _end(name: str) -> Column:
     return F.col(f"{name}.id").alias(name)
 
 
-def _numbered(docs: DataFrame, id_col: str) -> tuple[DataFrame, int]:
+def _numbered(docs: DataFrame, number: Column) -> tuple[DataFrame, int]:
     """Add ``_number``: the id, or for each row without one a number above all ids. Also returns the largest id."""
-    docs = docs.withColumn("_number", F.col(id_col).cast("long"))
+    docs = docs.withColumn("_number", number.cast("long"))
     top, missing = docs.agg(F.max("_number"), F.count_if(F.col("_number").isNull())).first()
     top = -1 if top is None else top
     if not missing:
@@ -209,7 +236,7 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
     blank texts have none and link with nothing. Repeated rows repeat their result. Ids are whole numbers;
     a null id is never a component's id unless its group has no other. Other columns are ignored.
     """
-    docs, top = _numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id")
+    docs, top = _numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), F.col("doc_id"))
     found = _grouped(docs.select(F.col("_number").alias("doc_id"), "text"), k, percent)
     named = lambda c: F.when(F.col(c) <= top, F.col(c)).alias(c)
     return found.select(named("doc_id"), "n_shingles", named("component_id"))
@@ -218,11 +245,12 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERC
 def drop_near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """Keep of each group of near copies the document with the smallest id, or any one if none has an id."""
-    columns = docs.columns
-    docs, _ = _numbered(docs, id_col)
-    groups = _grouped(docs.select(F.col("_number").alias("doc_id"), F.col(text_col).alias("text")), k, percent)
+    # The document's columns stay in one struct, so that none clashes with the number.
+    document = F.col("document")
+    docs, _ = _numbered(docs.select(F.struct("*").alias("document")), document[id_col])
+    groups = _grouped(docs.select(F.col("_number").alias("doc_id"), document[text_col].alias("text")), k, percent)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_number"))
-    return docs.join(first, "_number", "left_semi").select(columns)
+    return docs.join(first, "_number", "left_semi").select("document.*")
 
 
 def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -243,9 +271,10 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes)
 
-    postings = _postings(docs, k, percent, frequency)
-    shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = materialize(postings.join(shared.select("token"), "token").groupBy("token", "node").agg(F.first("matches").alias("matches")))
+    # One shuffle by token both finds the tokens of several nodes and drops repeated rows.
+    same = W.partitionBy("token")
+    shared = _postings(docs, k, percent, frequency).withColumn("several", F.min("node").over(same) < F.max("node").over(same))
+    shared = materialize(shared.where("several").groupBy("token", "node").agg(F.first("matches").alias("matches")))
     frequency.unpersist()
 
     # Each node against the leading nodes of each of its shared shingles.
@@ -255,8 +284,11 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     leads = shared.groupBy("token").agg(F.array_distinct(F.array(*leads)).alias("leads"))
     stars = shared.join(leads, "token").select(F.col("node").alias("member"), F.explode("leads").alias("lead")).where("member != lead").distinct()
     stars = stars.join(a, F.col("member") == F.col("a.node")).join(b, F.col("lead") == F.col("b.node")).where(_may_link(percent, 1))
-    stars = stars.select(_end("a"), _end("b"), F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
-    links = _verified(docs, stars, k, percent)
+    stars = materialize(stars.select(_end("a"), _end("b"), F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")))
+    # The least lead is mostly the same for a whole group, so it connects most members with one comparison each.
+    least = stars.groupBy("a", "node_a").agg(F.min(F.struct("node_b", "b")).alias("lead"))
+    links = _verified(docs, least.select("a", "lead.b", "node_a", "lead.node_b"), k, percent)
+    links = links.union(_verified(docs, _unconnected(stars, components(links)), k, percent))
 
     # Nodes that are already connected need no comparison with each other.
     label = components(links).toDF("member", "label")
