@@ -50,12 +50,16 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, max_passes: int = MAX_PA
     )
 
 
+def _range(bits: int) -> Column:
+    return F.shiftrightunsigned("shuffled", 64 - bits)
+
+
 def _queued(rows: DataFrame, bits: int) -> DataFrame:
     """Add ``upto``: the running sum of ``size`` in shuffled order within each source.
 
     Sums of hash ranges come first, so that no task orders a whole source.
     """
-    rows = rows.withColumn("range", F.shiftrightunsigned("shuffled", 64 - bits))
+    rows = rows.withColumn("range", _range(bits))
     totals = rows.groupBy("rank", "range").agg(F.sum("size").alias("all"))
     before = W.partitionBy("rank").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
     totals = totals.select("rank", "range", F.coalesce(F.sum("all").over(before), F.lit(0)).alias("start"))
@@ -86,7 +90,10 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, max_passes: int = MAX_PASSES, id_
     for _ in range(FILL_ROUNDS):
         plan = materialize(plan)
         gaps = plan.groupBy("rank").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
-        open_rows = plan.where((F.col("copies") < max_passes) & (F.col("size") > 0)).join(gaps, "rank").where("size <= gap")
+        # A source's gap goes to each of its hash ranges, so that rows meet it without their whole source.
+        gaps = gaps.withColumn("range", F.explode(F.sequence(F.lit(0), F.lit(2**bits - 1)).cast("array<bigint>")))
+        open_rows = plan.where((F.col("copies") < max_passes) & (F.col("size") > 0)).withColumn("range", _range(bits))
+        open_rows = open_rows.join(gaps, ["rank", "range"]).where("size <= gap")
         # Least used documents go first, in their shuffled order.
         extra = _queued(open_rows, bits).where("upto <= gap").select("rank", "doc_id", F.lit(1).alias("more")).distinct()
         plan = plan.join(extra, ["rank", "doc_id"], "left").withColumn(
@@ -104,6 +111,8 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_passes: int = MAX_PASSES, id_col:
     plan = mix_plan(docs, weights, max_passes, id_col, text_col, source_col).where("copies > 0")
     later = F.try_divide("source_size", "target")
     times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda i: F.coalesce(F.col("finish") + i * later, F.lit(0.0)))
-    plan = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.min(times).alias("_times"))
-    taken = docs.join(plan, docs[id_col].eqNullSafe(plan["_id"])).drop("_id")
-    return taken.withColumn("_time", F.explode("_times")).orderBy("_time").drop("_time", "_times")
+    plan = plan.groupBy("doc_id").agg(F.min(times).alias("times"))
+    # The document's columns stay in one struct, so that none clashes with those of the plan.
+    rows = docs.select(F.struct("*").alias("document"))
+    taken = rows.join(plan, F.col("document")[id_col].eqNullSafe(F.col("doc_id")))
+    return taken.select("document", F.explode("times").alias("time")).orderBy("time").select("document.*")
