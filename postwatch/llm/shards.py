@@ -70,7 +70,11 @@ def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "d
     """Write ``docs`` as Parquet with one folder, ``_shard=...``, for each shard of ``assign_shards``.
 
     Rows find their shard by the hash of id and text, so rows without an id and repeated rows are all written.
+    If ``docs`` has a column of that name, the folders' name begins with one more underscore.
     """
-    placed = shards.select("row_hash", F.col("shard").alias("_shard")).distinct()
-    found = docs.join(placed, _row_hash(id_col, text_col) == F.col("row_hash")).select(docs["*"], "_shard")
-    found.repartition("_shard").write.partitionBy("_shard").parquet(path)
+    name = "_shard"
+    while name in docs.columns:
+        name = "_" + name
+    placed = shards.select(F.col("row_hash").alias("placed_hash"), F.col("shard").alias("placed_shard")).distinct()
+    found = docs.join(placed, _row_hash(id_col, text_col) == placed["placed_hash"]).select(docs["*"], placed["placed_shard"].alias(name))
+    found.repartition(name).write.partitionBy(name).parquet(path)

@@ -8,12 +8,15 @@ and equal for equal words; different words collide with probability about 2**-64
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in groups of about this many bytes, which bounds the working memory.
 GROUP_BYTES = 250_000
+# Sums of powers modulo 2**64 can be equal for different words of a thousand bytes and more, whatever the base.
+LONG_WORD = 256
 # Rows taken from an Arrow batch at a time.
 BATCH_ROWS = 256
 
@@ -91,7 +94,11 @@ def word_hashes(texts: Sequence[str | None], lower: bool = False) -> tuple[np.nd
     data, begins = _joined(texts)
     start, end = word_spans(data)
     sums, down = _sums(data, _VALUE_LOWER if lower else _VALUE)
-    return mix((sums[end] - sums[start]) * down[start]), np.searchsorted(start, begins)
+    hashes = mix((sums[end] - sums[start]) * down[start])
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        word = data[start[i] : end[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(word.lower() if lower else word, digest_size=8).digest(), "little")
+    return hashes, np.searchsorted(start, begins)
 
 
 def character_grams(texts: Sequence[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postwatch.llm import bpe, exact, mixing, near, passages, pii, quality, shards
+from postwatch.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, node long"
 
@@ -274,3 +275,26 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     written = spark.read.schema("doc_id long, text string, _shard string").parquet(str(tmp_path / "out"))
     assert sorted(map(str, ((r.doc_id, r.text) for r in written.collect()))) == sorted(map(str, rows))
     assert written.select("_shard").distinct().count() == placed.select("shard").distinct().count() > 5
+
+
+def test_columns_that_clash_with_working_names(spark, tmp_path):
+    names = ["_number", "_id", "_time", "_times", "_shard", "document", "time", "times", "rank", "row_hash", "node"]
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20)), "s", *[f"{n}{i}" for n in names]) for i in range(12)]
+    rows.append((None, "no id", "s", *names))
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(n + ' string' for n in names)}")
+    for kept in (near.drop_near_duplicates(docs), mixing.mix(docs, max_passes=1)):
+        assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
+    shards.write_shards(docs, shards.assign_shards(docs, 500), str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.columns == [*docs.columns, "__shard"]
+    assert sorted(map(str, written.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+
+
+def test_long_words_have_hashes_of_their_own():
+    # In these two words the letters are dealt by the parity of the place's bits: sums of powers can't tell them apart.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    found, _ = word_hashes([f"{word} {other}", word, word.upper()])
+    assert found[0] == found[2] and len(set(found.tolist())) == 3
+    lower, _ = word_hashes([f"{word} {other}", word, word.upper()], lower=True)
+    assert lower[0] == lower[2] == lower[3] != lower[1]
