@@ -68,6 +68,12 @@ def mentions_any(text: Column | str, words: Iterable[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def mentioned_words(text: Column | str, words: Iterable[str]) -> Column:
+    """The upper-cased watched words among the mention pieces of text, each once; [] for null text."""
+    found = F.array_intersect(upper_words(words), mention_pieces(text))
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
 def normalize_tokens(text: Column | str) -> Column:
     """Space-separated pieces, upper-cased, with every '#' removed; [] for null text."""
     words = F.coalesce(space_words(text), F.array().cast("array<string>"))

@@ -62,3 +62,46 @@ def retweet_spread(tweets: DataFrame) -> DataFrame:
     return authors.groupBy("origin_id").agg(
         F.sum("retweets").alias("retweets"), F.count("user_id").alias("authors"), F.max("depth").alias("depth"),
         F.max("last_retweet_at").alias("last_retweet_at"))
+
+
+def retweet_weights(tweets: DataFrame) -> DataFrame:
+    """How often each account retweeted posts of another one: source, target, weight."""
+    posts = latest_tweets(tweets, "retweeted_id", "user.user_id")
+    # Retweets are counted per post and account before they meet the post's author.
+    retweets = posts.where("retweeted_id is not null and user_id is not null").groupBy(
+        "retweeted_id", F.col("user_id").alias("source")).agg(F.count(F.lit(1)).alias("n"))
+    authors = posts.where("user_id is not null").select(F.col("tweet_id").alias("retweeted_id"), F.col("user_id").alias("target"))
+    return retweets.join(authors, "retweeted_id").where("source != target").groupBy("source", "target").agg(F.sum("n").alias("weight"))
+
+
+def author_influence(tweets: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """PageRank over retweets: user_id, retweets, retweeters, score.
+
+    A retweet passes score from the account that retweets to the author. Accounts that retweet nobody pass theirs
+    to all alike. Scores sum to 1, and each is within the share ``tolerance`` of the exact one: the rounds end when
+    no score moves by more than that share of the least possible score, (1 - damping) / accounts.
+
+    Every round joins the scores to the links and sums them by author with partial sums first; the driver sees
+    three numbers of it.
+    """
+    weights = materialize(retweet_weights(tweets))
+    given = weights.groupBy("source").agg(F.sum("weight").alias("given"))
+    links = materialize(weights.join(given, "source").select("source", "target", (F.col("weight") / F.col("given")).alias("share")))
+    accounts = materialize(
+        weights.select(F.explode(F.array(F.struct(F.col("target").alias("user_id"), "weight", F.lit(1).alias("one")),
+                                         F.struct(F.col("source").alias("user_id"), F.lit(0).cast("long").alias("weight"), F.lit(0).alias("one")))).alias("a"))
+        .groupBy("a.user_id").agg(F.sum("a.weight").alias("retweets"), F.sum("a.one").alias("retweeters")))
+    n = accounts.count()
+    scores, moved = accounts.select("user_id", F.lit(1 / max(n, 1)).alias("score")), n > 0
+    while moved:
+        passed = scores.join(links, F.col("user_id") == F.col("source")).select(
+            F.col("target").alias("user_id"), F.lit(0.0).alias("before"), (F.col("score") * F.col("share")).alias("received"))
+        kept = scores.select("user_id", F.col("score").alias("before"), F.lit(0.0).alias("received"))
+        sums = materialize(passed.union(kept).groupBy("user_id").agg(F.sum("before").alias("before"), F.sum("received").alias("received")))
+        change = damping * F.col("received") - F.col("before")
+        received, least, most = sums.agg(F.sum("received"), F.min(change), F.max(change)).first()
+        # What was not passed on belongs to accounts without retweets of their own, and goes to all.
+        base = (1 - damping * received) / n
+        scores = sums.select("user_id", (F.lit(base) + damping * F.col("received")).alias("score"))
+        moved = max(abs(least + base), abs(most + base)) > tolerance * (1 - damping) / n
+    return accounts.join(scores, "user_id").select("user_id", "retweets", "retweeters", "score")

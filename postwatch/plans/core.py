@@ -14,11 +14,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwatch.config import LANGUAGE, SLIDE_SECONDS, WATCH_LIST_A, WATCH_LIST_B, WINDOW_SECONDS
+from postwatch.config import LANGUAGE, SLIDE_SECONDS, WATCH_LIST_A, WATCH_LIST_B, WINDOW_SECONDS, materialize
 from postwatch.functions import text as X
 from postwatch.operators import filters, hashtags
 from postwatch.operators.keywords import with_key_words
 from postwatch.operators.ranking import add_rank
+from postwatch.operators.retweets import latest_tweets, retweet_origins
 from postwatch.operators.sentiment import with_post_scores, with_sentiment
 
 
@@ -116,6 +117,37 @@ def keyword_sentiment_timed(posts: DataFrame, classifier, words: Iterable[str] =
     return scored.select("created_at", "key_words", "sentiment")
 
 
+def coin_sentiment_by_author(posts: DataFrame, classifier) -> DataFrame:
+    """Labelled single-coin posts per author, coin and label, with the author's share of that coin and label.
+
+    ``posts`` carry user_id; posts without one count as one author. The totals have a row per coin and label.
+    """
+    rows = with_sentiment(single_coin_posts(posts).select("user_id", "key_words", "text"), classifier)
+    counts = materialize(rows.groupBy("user_id", "key_words", "sentiment").agg(F.count(F.lit(1)).alias("posts")))
+    totals = counts.groupBy("key_words", "sentiment").agg(F.sum("posts").alias("of_all"))
+    return counts.join(F.broadcast(totals), ["key_words", "sentiment"]).select(
+        "user_id", "key_words", "sentiment", "posts", (F.col("posts") / F.col("of_all")).alias("share"))
+
+
+def retweet_sentiment(tweets: DataFrame, classifier, words: Iterable[str] = WATCH_LIST_A) -> DataFrame:
+    """Coins and sentiment of retweets by the whole text they pass on, beside those of their own shortened text.
+
+    Retweets whose chain leaves the table or runs into a circle are left out. Each origin is scored once,
+    however often it was retweeted.
+    """
+    def scored(df: DataFrame) -> DataFrame:
+        return with_sentiment(with_key_words(df, list(words)), classifier)
+
+    posts = materialize(latest_tweets(tweets, "retweeted_id", "text"))
+    retweets = materialize(retweet_origins(posts.select("tweet_id", "retweeted_id")).select(F.col("tweet_id").alias("post_id"), "origin_id"))
+    origins = posts.join(retweets.select(F.col("origin_id").alias("tweet_id")).distinct(), "tweet_id", "left_semi")
+    whole = scored(origins.select(F.col("tweet_id").alias("origin_id"), "text")).withColumnRenamed("text", "full_text")
+    own = scored(retweets.join(posts.select(F.col("tweet_id").alias("post_id"), "text"), "post_id")).select(
+        "post_id", "origin_id", F.col("key_words").alias("cut_key_words"), F.col("sentiment").alias("cut_sentiment"))
+    return own.join(whole, "origin_id").select(
+        "post_id", "origin_id", "full_text", "key_words", "sentiment", "cut_key_words", "cut_sentiment")
+
+
 def coin_sentiment_shift(posts: DataFrame, classifier, hours: int = 24) -> DataFrame:
     """Each coin's mean sentiment score per hour, beside that of all its posts in the ``hours`` before.
 

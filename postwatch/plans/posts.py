@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postwatch.config import WATCH_LIST_A
 from postwatch.functions import text as X
-from postwatch.operators import filters, hashtags
+from postwatch.operators import attention, filters, hashtags, lateness, retweets
 from postwatch.operators.keywords import watch_list_matches, with_key_words
-from postwatch.operators.retweets import retweet_spread as spread_of_origins
 from postwatch.plans.common import posts
 from postwatch.sources.tables import read_table, watch_words
 
@@ -31,7 +30,32 @@ def latest_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def retweet_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each retweeted post spread, through any chain of retweets."""
-    return spread_of_origins(read_table(spark, sf_dir, "tweets"))
+    return retweets.retweet_spread(read_table(spark, sf_dir, "tweets"))
+
+
+def author_influence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each account's weight in the retweet network."""
+    return retweets.author_influence(read_table(spark, sf_dir, "tweets"))
+
+
+def coin_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When a watched coin is posted about far more than in the day before."""
+    return attention.coin_bursts(read_table(spark, sf_dir, "tweets"))
+
+
+def copied_promotions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Wordings about watched coins that several accounts publish within a short time."""
+    return attention.copied_promotions(read_table(spark, sf_dir, "tweets"))
+
+
+def coin_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Terms that mark each coin's posts, as candidates for the watch list."""
+    return attention.coin_terms(read_table(spark, sf_dir, "tweets"))
+
+
+def watermark_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Posts that a stream would drop as too late, per watermark delay."""
+    return lateness.watermark_loss(posts(spark, sf_dir))
 
 
 def geotagged_filter(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from postwatch.operators.sentiment import classified_sentences, exploded_sentenc
 from postwatch.plans import core
 from postwatch.plans.common import lexicon_classifier, posts
 from postwatch.sources import sinks
+from postwatch.sources.tables import post_columns, read_table
 
 
 def append_rows(rows: DataFrame, table: str) -> None:
@@ -114,6 +115,17 @@ def coin_sentiment_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return core.coin_sentiment_shift(posts(spark, sf_dir), lexicon_classifier(spark, sf_dir))
 
 
+def coin_sentiment_by_author(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each account moves the sentiment counts of each coin."""
+    tweets = read_table(spark, sf_dir, "tweets").select(*post_columns(), "user.user_id")
+    return core.coin_sentiment_by_author(tweets, lexicon_classifier(spark, sf_dir))
+
+
+def retweet_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retweets scored by the whole text of the post they pass on."""
+    return core.retweet_sentiment(read_table(spark, sf_dir, "tweets"), lexicon_classifier(spark, sf_dir))
+
+
 def keyword_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_keywords(posts(spark, sf_dir), WATCH_LIST_A)
 
