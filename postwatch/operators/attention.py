@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.config import SLIDE_SECONDS, WATCH_LIST_A, WINDOW_SECONDS, materialize
@@ -57,7 +57,7 @@ def coin_bursts(tweets: DataFrame, words: Iterable[str] = WATCH_LIST_A, least: i
     return bursts.select("coin", "started_at", "ended_at", "posts", "peak_posts")
 
 
-def wording(text: str) -> F.Column:
+def wording(text: str) -> Column:
     """The upper-cased words of a text without links and mentions, joined by spaces; '' when none is left."""
     words = F.filter(F.transform(X.space_words(text), F.upper), lambda w: (w != "") & ~w.rlike("^(HTTPS?://|@)"))
     return F.coalesce(F.array_join(words, " "), F.lit(""))
@@ -118,7 +118,7 @@ def coin_terms(tweets: DataFrame, words: Iterable[str] = WATCH_LIST_A, least_sco
     here, there = F.col("posts"), F.col("other_posts")
     n, others = F.col("all_posts"), F.col("all_posts") - F.col("coin_posts")
 
-    def cell(count: F.Column, row: F.Column, column: F.Column) -> F.Column:
+    def cell(count: Column, row: Column, column: Column) -> Column:
         return F.when(count > 0, count * F.log(count * n.cast("double") / (row * column.cast("double")))).otherwise(0.0)
 
     term, without = here + there, n - here - there
