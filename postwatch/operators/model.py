@@ -8,6 +8,8 @@ needs no shuffle beyond gathering each post's sentence classes.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, SQLTransformer, VectorAssembler
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwatch.functions.sentiment import TOKEN_PATTERN
+from postwatch.operators.partitioning import spread
 
 # Hashed feature slots per feature set (words, bigrams); the optimizer keeps ~20 copies of
 # slots x classes coefficients on the driver, so this bounds its memory.
@@ -42,15 +45,41 @@ def sentence_classifier_pipeline(reg_param: float = 0.001, max_iter: int = 30) -
 
 
 def fit(labels: DataFrame, **params) -> PipelineModel:
-    rows = training_rows(labels).withColumn("_label", F.col("class").cast("double"))
+    rows = spread(training_rows(labels)).withColumn("_label", F.col("class").cast("double"))
     return sentence_classifier_pipeline(**params).fit(rows)
 
 
+def _likeliest_class(model: PipelineModel):
+    """A function of sparse features, given as slots and values: the class that the fitted regression finds likeliest.
+
+    MLlib keeps the coefficients sparse and walks through all of them for every row. Here a row looks up only those
+    of its own slots.
+    """
+    regression = model.stages[-1]
+    weights = np.ascontiguousarray(regression.coefficientMatrix.toArray().T)
+    intercepts = regression.interceptVector.toArray()
+
+    @F.arrow_udf("int")
+    def likeliest(slots: pa.Array, values: pa.Array) -> pa.Array:
+        sizes = slots.value_lengths().to_numpy(zero_copy_only=False)
+        margins = np.tile(intercepts, (len(sizes), 1))
+        filled = sizes > 0
+        if filled.any():
+            parts = weights[slots.flatten().to_numpy()] * values.flatten().to_numpy()[:, None]
+            margins[filled] += np.add.reduceat(parts, (np.cumsum(sizes) - sizes)[filled])
+        return pa.array(margins.argmax(axis=1), pa.int32())
+
+    return likeliest
+
+
 def predict(model: PipelineModel, sentences: DataFrame, out: str = "predicted") -> DataFrame:
     """Add ``out``: the model's class for the ``sentence`` column, an int 0..4."""
-    scored = model.transform(sentences)
-    helper = [c for c in scored.columns if c.startswith("_") and c not in sentences.columns]
-    return scored.withColumn(out, F.col("_prediction").cast("int")).drop(*helper)
+    featured = PipelineModel(model.stages[:-1]).transform(sentences)
+    helper = [c for c in featured.columns if c.startswith("_") and c not in sentences.columns]
+    features = F.unwrap_udt("_features")
+    # Dense vectors have values only.
+    slots = F.coalesce(features["indices"], F.sequence(F.lit(0), F.size(features["values"]) - 1))
+    return featured.withColumn(out, _likeliest_class(model)(slots, features["values"])).drop(*helper)
 
 
 def held_out(sentence: Column) -> Column:

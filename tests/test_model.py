@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from postwatch.config import work_path
@@ -57,6 +58,16 @@ def test_model_outlives_its_session_and_is_loaded_unchanged(spark, small_dir, mo
     assert got.where("class is null or class not between 0 and 4").count() == 0 and got.count() > 0
 
 
+def test_scoring_looks_up_only_the_words_of_a_sentence(spark, monkeypatch):
+    texts = [("Great!", 4), ("late now", 1), ("so so", 2), ("bad bad day", 0)]
+    model = M.fit(spark.createDataFrame([(i, *t) for i, t in enumerate(texts * 9)], "label_id long, sentence string, class int"), max_iter=5)
+    sentences = spark.createDataFrame([("great day",), ("",), ("123",), ("bad now so late",), ("unknown words",)], "sentence string")
+    want = [(r.sentence, int(r._prediction)) for r in model.transform(sentences).collect()]
+    # MLlib's own scoring walks through all coefficients for each row.
+    monkeypatch.setattr(LogisticRegressionModel, "_transform", None)
+    assert [tuple(r) for r in M.predict(model, sentences).collect()] == want
+
+
 def test_evaluation_never_sees_held_out_classes(spark, sf_dir):
     labels = read_table(spark, sf_dir, "sentence_labels").limit(1500)
     out = M.held_out(F.col("sentence"))
