@@ -68,6 +68,22 @@ def test_scoring_looks_up_only_the_words_of_a_sentence(spark, monkeypatch):
     assert [tuple(r) for r in M.predict(model, sentences).collect()] == want
 
 
+def test_sentences_travel_without_their_posts_columns(spark):
+    seen = []
+
+    class Fixed:
+        is_expression = False
+
+        def classify_rows(self, rows):
+            seen.extend(rows.columns)
+            return rows.withColumn("class", F.length("sentence") % 5)
+
+    posts = spark.createDataFrame([(1, "One. Three!"), (2, None), (3, " ")], "post_id long, text string")
+    found = {r.post_id: (r.sentences, r.main, r.sentiment) for r in with_post_scores(posts, Fixed()).collect()}
+    assert found == {1: (2, 1, "NEUTRAL"), 2: (0, -1, "NOT_UNDERSTOOD"), 3: (0, -1, "NOT_UNDERSTOOD")}
+    assert "text" not in seen and "post_id" not in seen
+
+
 def test_evaluation_never_sees_held_out_classes(spark, sf_dir):
     labels = read_table(spark, sf_dir, "sentence_labels").limit(1500)
     out = M.held_out(F.col("sentence"))
