@@ -5,6 +5,9 @@ late. A micro-batch hands over the new totals of what it changed; they are appen
 in partitions that a replay of the batch replaces. A view over the changes shows the latest total of every
 key, so readers see each key once.
 
+Sliding windows are kept as the counts of the ten-second panes they are made of: one row for each hashtag and
+pane, not one for each of the thirty windows over it. Readers add the panes up.
+
 The state grows with the number of different keys. For large ones set the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk.
 """
@@ -19,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postwatch.config import BATCH_SECONDS, SLIDE_SECONDS, TOP_K, WINDOW_SECONDS
 from postwatch.functions import text as X
-from postwatch.operators.hashtags import print_top
+from postwatch.operators import hashtags as H
 from postwatch.plans import core
 from postwatch.sources.sinks import window_folder_name
 from postwatch.streaming.jobs import DEFAULT_TRIGGER, start_table_append
@@ -48,16 +51,24 @@ def _changes(spark: SparkSession, table: str, columns: str) -> Callable[[DataFra
     return write
 
 
-def _window_counts(occurrences: DataFrame, time_col: str) -> DataFrame:
-    window = F.window(time_col, f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    counts = occurrences.where(F.col(time_col).isNotNull()).groupBy(window.alias("window"), "hashtag").agg(F.count(F.lit(1)).alias("counts"))
-    return counts.select(F.col("window.end").alias("window_end"), "hashtag", "counts")
+def _pane_counts(occurrences: DataFrame, time_col: str) -> DataFrame:
+    """Occurrences per hashtag and pane; ``window_end`` is the pane's end, and that of the first window over it."""
+    pane = F.window(time_col, f"{SLIDE_SECONDS} seconds")
+    counts = occurrences.where(F.col(time_col).isNotNull()).groupBy(pane.alias("pane"), "hashtag").agg(F.count(F.lit(1)).alias("counts"))
+    return counts.select(F.col("pane.end").alias("window_end"), "hashtag", "counts")
 
 
 def _latest_counts(changes: str) -> str:
     return f"SELECT window_end, hashtag, max_by(counts, batch) AS counts FROM {changes} GROUP BY hour, window_end, hashtag"
 
 
+def _sliding(panes: str) -> str:
+    """Window counts from pane counts."""
+    ends = f"sequence(window_end, window_end + INTERVAL {WINDOW_SECONDS - SLIDE_SECONDS} SECONDS, INTERVAL {SLIDE_SECONDS} SECONDS)"
+    return (f"SELECT end AS window_end, hashtag, sum(counts) AS counts FROM (SELECT explode({ends}) AS end, hashtag, counts "
+            f"FROM ({panes})) GROUP BY end, hashtag")
+
+
 def _ranked(counts: str) -> str:
     """The trending rows over window counts: each window's hashtags by count, ties by name."""
     return ("SELECT hashtag AS popular_hashtag_name, counts, window_end, CAST(row_number() OVER "
@@ -69,19 +80,23 @@ def start_sliding_counts(occurrences: DataFrame, view: str, checkpoint: str, tim
     """Keep (window_end, hashtag, counts) exact in ``view`` as hashtag occurrences stream in."""
     spark, changes = occurrences.sparkSession, f"{view}_changes"
     write = _changes(spark, changes, "window_end TIMESTAMP, hashtag STRING, counts BIGINT")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_latest_counts(changes)}")
-    return _start(_window_counts(occurrences, time_col), lambda changed, n: write(changed, n, "window_end"), checkpoint, trigger, "sliding_counts")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_sliding(_latest_counts(changes))}")
+    return _start(_pane_counts(occurrences, time_col), lambda changed, n: write(changed, n, "window_end"), checkpoint, trigger, "sliding_counts")
 
 
 def _changed_windows(spark: SparkSession, changes: str, batch_id: int) -> DataFrame:
     """The ranked rows, as they are now, of the windows that a micro-batch changed."""
-    touched = spark.table(changes).where(F.col("batch") == batch_id).select("hour", "window_end").distinct()
-    rows = spark.table(changes).join(touched, ["hour", "window_end"], "left_semi")
-    rows.createOrReplaceTempView(name := f"touched_{batch_id}")
-    try:
-        return spark.sql(_ranked(_latest_counts(name)))
-    finally:
-        spark.catalog.dropTempView(name)
+    step, reach = (F.expr(f"INTERVAL {n} SECONDS") for n in (SLIDE_SECONDS, WINDOW_SECONDS - SLIDE_SECONDS))
+    end, panes = F.col("window_end"), spark.table(changes)
+    touched = panes.where(F.col("batch") == batch_id).select("window_end").distinct()
+    touched = touched.select(F.explode(F.sequence(end, end + reach, step)).alias("window_end")).distinct()
+    parts = touched.select(F.explode(F.sequence(end - reach, end, step)).alias("window_end")).distinct()
+    latest = (panes.join(parts.withColumn("hour", _hour(end)), ["hour", "window_end"], "left_semi")
+              .groupBy("window_end", "hashtag").agg(F.max_by("counts", "batch").alias("n")))
+    counts = H.windows_from_panes(latest.select("hashtag", "n", F.unix_micros(end - step).alias("pane_us")))
+    counts = counts.join(touched, "window_end", "left_semi")
+    ranked = H.rank_hashtags(counts)
+    return ranked.select(F.col("hashtag").alias("popular_hashtag_name"), "counts", "window_end", "rank")
 
 
 def start_trending_hashtags(occurrences: DataFrame, view: str, checkpoint: str, trigger: dict | None = None,
@@ -89,21 +104,21 @@ def start_trending_hashtags(occurrences: DataFrame, view: str, checkpoint: str,
     """Keep the ranked trending rows exact in ``view``; print the top of the windows that changed."""
     spark, changes = occurrences.sparkSession, f"{view}_changes"
     write = _changes(spark, changes, "window_end TIMESTAMP, hashtag STRING, counts BIGINT")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_ranked(_latest_counts(changes))}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_ranked(_sliding(_latest_counts(changes)))}")
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         write(changed, batch_id, "window_end")
         if show_top:
-            print_top(_changed_windows(changed.sparkSession, changes, batch_id), show_top)
+            H.print_top(_changed_windows(changed.sparkSession, changes, batch_id), show_top)
 
-    return _start(_window_counts(occurrences, "created_at"), sink, checkpoint, trigger, "trending_hashtags")
+    return _start(_pane_counts(occurrences, "created_at"), sink, checkpoint, trigger, "trending_hashtags")
 
 
 def start_export_per_window(occurrences: DataFrame, path: str, changes: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Ranked trending rows, one folder per window end; a changed window's folder is replaced.
 
-    ``changes`` names a table for the changed counts, from which whole windows are put together.
+    ``changes`` names a table for the changed pane counts, from which whole windows are put together.
     """
     spark = occurrences.sparkSession
     write = _changes(spark, changes, "window_end TIMESTAMP, hashtag STRING, counts BIGINT")
@@ -114,7 +129,7 @@ def start_export_per_window(occurrences: DataFrame, path: str, changes: str, che
         (windows.hint("rebalance", "window_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_end").parquet(path))
 
-    return _start(_window_counts(occurrences, "created_at"), sink, checkpoint, trigger, "export_per_window")
+    return _start(_pane_counts(occurrences, "created_at"), sink, checkpoint, trigger, "export_per_window")
 
 
 def start_batch_counts(posts: DataFrame, view: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

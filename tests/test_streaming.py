@@ -87,6 +87,14 @@ def test_replayed_window_counts_replace_themselves(spark):
     assert sorted(r.counts for r in spark.sql(rollups._latest_counts(changes)).collect()) == [1, 5]
 
 
+def test_streams_keep_panes(spark):
+    view = f"{scratch_database(spark, 's')}.trending"
+    ckpt = work_path(spark, "ck")
+    replay(spark, lambda s: rollups.start_trending_hashtags(core.watched_hashtags(s), view, ckpt, AVAILABLE_NOW), [FIRST])
+    # Three hashtag occurrences lie in thirty windows each.
+    assert spark.table(f"{view}_changes").count() == 2 and spark.table(view).count() == 60
+
+
 def test_sliding_and_batch_counts_stream(spark):
     db = scratch_database(spark, "s")
     checkpoints = work_path(spark, "ck"), work_path(spark, "ck")
