@@ -84,8 +84,8 @@ def start_sliding_counts(occurrences: DataFrame, view: str, checkpoint: str, tim
     return _start(_pane_counts(occurrences, time_col), lambda changed, n: write(changed, n, "window_end"), checkpoint, trigger, "sliding_counts")
 
 
-def _changed_windows(spark: SparkSession, changes: str, batch_id: int) -> DataFrame:
-    """The ranked rows, as they are now, of the windows that a micro-batch changed."""
+def _changed_windows(spark: SparkSession, changes: str, batch_id: int, tasks: int | None = None) -> DataFrame:
+    """The ranked rows, as they are now, of the windows that a micro-batch changed, in ``tasks`` partitions if given."""
     step, reach = (F.expr(f"INTERVAL {n} SECONDS") for n in (SLIDE_SECONDS, WINDOW_SECONDS - SLIDE_SECONDS))
     end, panes = F.col("window_end"), spark.table(changes)
     touched = panes.where(F.col("batch") == batch_id).select("window_end").distinct()
@@ -95,7 +95,7 @@ def _changed_windows(spark: SparkSession, changes: str, batch_id: int) -> DataFr
               .groupBy("window_end", "hashtag").agg(F.max_by("counts", "batch").alias("n")))
     counts = H.windows_from_panes(latest.select("hashtag", "n", F.unix_micros(end - step).alias("pane_us")))
     counts = counts.join(touched, "window_end", "left_semi")
-    ranked = H.rank_hashtags(counts)
+    ranked = H.rank_hashtags(counts.repartition(tasks, "window_end") if tasks else counts)
     return ranked.select(F.col("hashtag").alias("popular_hashtag_name"), "counts", "window_end", "rank")
 
 
@@ -125,8 +125,12 @@ def start_export_per_window(occurrences: DataFrame, path: str, changes: str, che
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         write(changed, batch_id, "window_end")
-        windows = _changed_windows(changed.sparkSession, changes, batch_id).withColumn("window_end", window_folder_name(F.col("window_end")))
-        (windows.hint("rebalance", "window_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        session = changed.sparkSession
+        # Creating a file for each window takes far longer than its few rows, so tasks are not merged by size.
+        windows = _changed_windows(session, changes, batch_id, int(session.conf.get("spark.sql.shuffle.partitions")))
+        # Tasks put their files in place themselves. They do so in a staging folder, so readers never see a part of them.
+        (windows.withColumn("window_end", window_folder_name(F.col("window_end"))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
          .partitionBy("window_end").parquet(path))
 
     return _start(_pane_counts(occurrences, "created_at"), sink, checkpoint, trigger, "export_per_window")

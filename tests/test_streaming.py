@@ -93,6 +93,8 @@ def test_streams_keep_panes(spark):
     replay(spark, lambda s: rollups.start_trending_hashtags(core.watched_hashtags(s), view, ckpt, AVAILABLE_NOW), [FIRST])
     # Three hashtag occurrences lie in thirty windows each.
     assert spark.table(f"{view}_changes").count() == 2 and spark.table(view).count() == 60
+    # Windows to export stay in as many tasks as asked for, however few their rows.
+    assert rollups._changed_windows(spark, f"{view}_changes", 0, 5).rdd.getNumPartitions() == 5
 
 
 def test_sliding_and_batch_counts_stream(spark):
