@@ -6,6 +6,7 @@ lower-cased, split into words by the file's pattern, mapped to byte symbols and
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -130,11 +131,13 @@ class Encoder(dict):
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[str, Encoder] = {}
 
 
 def _encoder(definition) -> Encoder:
+    """The encoder of a vocabulary. Worker processes outlive a job, so each keeps only its latest."""
     if definition.id not in _encoders:
+        _encoders.clear()
         _encoders[definition.id] = Encoder(definition.value)
     return _encoders[definition.id]
 
@@ -142,29 +145,21 @@ def _encoder(definition) -> Encoder:
 def _vocabulary(df: DataFrame, path: str | None):
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     with open(path, encoding="utf-8") as f:
-        return _Shared(df.sparkSession.sparkContext.broadcast(f.read()))
+        definition = f.read()
+    return _Shared(df.sparkSession.sparkContext.broadcast(definition), hashlib.sha256(definition.encode()).hexdigest())
 
 
 class _Shared:
-    """A broadcast vocabulary file with a stable id, so a worker process parses it once."""
+    """A broadcast vocabulary file, known by its content, so a worker process parses it once for all jobs."""
 
-    def __init__(self, broadcast):
-        self.broadcast, self.id = broadcast, broadcast._jbroadcast.id()
-
-    def __reduce__(self):
-        return _received, (self.broadcast, self.id)
+    def __init__(self, broadcast, digest: str):
+        self.broadcast, self.id = broadcast, digest
 
     @property
     def value(self) -> str:
         return self.broadcast.value
 
 
-def _received(broadcast, key) -> _Shared:
-    out = _Shared.__new__(_Shared)
-    out.broadcast, out.id = broadcast, key
-    return out
-
-
 def encode(docs: DataFrame, vocabulary: str | None = None, with_decoded: bool = False, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """The token ids of every whole text: doc_id, ids, and ``decoded``, the ids decoded again, if asked for.

@@ -183,6 +183,18 @@ def _base_spans(text: str) -> str:
     return ",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(found))
 
 
+def test_a_process_keeps_one_encoder(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
+    other = tmp_path / "other.json"
+    with open(path, encoding="utf-8") as f:
+        other.write_text(f.read() + "\n", encoding="utf-8")
+    texts = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    first = bpe._encoder(bpe._vocabulary(texts, path))
+    assert bpe._encoder(bpe._vocabulary(texts, path)) is first
+    assert bpe._encoder(bpe._vocabulary(texts, str(other))) is not first
+    assert len(bpe._encoders) == 1
+
+
 def test_personal_data(spark):
     # All numbers and addresses here are made up for the test.
     texts = ["", None, "👩 mail a.b@c.de_f@g.h.ij x@y", "1.2.3.4.5.6.7.8 256.1.1.1 010.0.0.255", "4111 1111-1111 1111 and 4111111111111112",
