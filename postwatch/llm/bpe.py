@@ -25,7 +25,7 @@ VOCABULARY = "word_bpe_49k.json"
 SHORT_WORD = 64
 # Encoded words, and runs of them with punctuation, remembered by each worker process; the
 # frequent ones come early.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 _NO_RANK = 1 << 30
 
 

@@ -209,6 +209,20 @@ def _unconnected(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return pairs.select(F.col("low.a").alias("a"), F.col("high.a").alias("b"), F.col("low.node_a").alias("node_a"), F.col("high.node_a").alias("node_b"))
 
 
+def _lists(entries: DataFrame) -> DataFrame:
+    """The nodes of each shingle that several components share, with ``main``, the component most of them are in.
+
+    Shingles that stand in the very same nodes are one list, and ``tokens`` counts them: else two similar texts
+    would meet once for each shingle they share.
+    """
+    one = F.count(F.lit(1))
+    main = entries.groupBy("token", "label").agg(one.alias("count"), F.bit_xor(F.xxhash64("node")).alias("list"))
+    main = main.groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), one.alias("labels"),
+                                     F.bit_xor("list").alias("list")).where("labels > 1")
+    return entries.join(main.select("token", "main", "list"), "token").groupBy("list", "main", "node").agg(
+        F.first("id").alias("id"), F.first("label").alias("label"), F.first("matches").alias("matches"), one.alias("tokens"))
+
+
 def _end(name: str) -> Column:
     return F.col(f"{name}.id").alias(name)
 
@@ -293,18 +307,16 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     # Nodes that are already connected need no comparison with each other.
     label = components(links).toDF("member", "label")
     known = nodes.join(label, nodes["id"] == label["member"], "left").select("node", "id", F.coalesce("label", "id").alias("label"))
-    entries = shared.select("token", "node", "matches").join(known, "node")
-    main = entries.groupBy("token", "label").count().groupBy("token").agg(
-        F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    entries = entries.join(main.select("token", "main"), "token")
+    entries = _lists(shared.select("token", "node", "matches").join(known, "node"))
     entries = materialize(entries.join(nodes.select("node", "n", "sketch"), "node"))
     a, b = entries.where("label != main").alias("a"), entries.alias("b")
+    meet = (F.col("a.list") == F.col("b.list")) & (F.col("a.main") == F.col("b.main"))
     once = (F.col("b.label") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
-    cross = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.label") != F.col("b.label")) & once & _may_link(percent, SKETCHES))
+    cross = a.join(b, meet & (F.col("a.label") != F.col("b.label")) & once & _may_link(percent, SKETCHES))
     low, high = F.struct(F.col("a.id"), F.col("a.node")), F.struct(F.col("b.id"), F.col("b.node"))
     cross = cross.select(F.least(low, high).alias("low"), F.greatest(low, high).alias("high"),
-                         F.least("a.matches", "b.matches").alias("needed"))
-    cross = cross.groupBy("low", "high").agg(F.count(F.lit(1)).alias("found"), F.first("needed").alias("needed")).where("found >= needed")
+                         F.least("a.matches", "b.matches").alias("needed"), F.least("a.tokens", "b.tokens").alias("tokens"))
+    cross = cross.groupBy("low", "high").agg(F.sum("tokens").alias("found"), F.first("needed").alias("needed")).where("found >= needed")
     cross = cross.select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.node").alias("node_a"), F.col("high.node").alias("node_b"))
     links = label.union(_verified(docs, cross, k, percent))
 

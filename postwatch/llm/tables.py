@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 FILTER_BITS = 26
+# Tables that a task merges, about: they may all be in its memory at once, packed.
+MERGED = 16
 
 
 def pack(table: np.ndarray) -> bytes:
@@ -18,18 +22,28 @@ def pack(table: np.ndarray) -> bytes:
 
 
 def gather(df: DataFrame, dtype: str, size: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Merge the packed tables in the only column of ``df`` in two steps on the executors; one comes back."""
+    """Merge the packed tables in the only column of ``df`` in a few steps on the executors; one comes back.
+
+    The steps are DataFrame operations like those around them: functions on RDDs would run in Python worker
+    processes of their own, which stay in memory beside the others.
+    """
     def unpack(table: bytes) -> np.ndarray:
         return np.frombuffer(zlib.decompress(table), dtype)
 
-    def both(a: bytes, b: bytes) -> bytes:
-        return pack(merge(unpack(a), unpack(b)))
-
-    tables = df.rdd
-    fan = max(1, math.isqrt(tables.getNumPartitions()))
-    tables = tables.mapPartitionsWithIndex(lambda i, rows: ((i % fan, bytes(row[0])) for row in rows)).reduceByKey(both, fan)
-    found = tables.map(lambda pair: (0, pair[1])).reduceByKey(both, 1).values().collect()
-    return unpack(found[0]) if found else np.zeros(size, dtype)
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = (unpack(table.as_buffer()) for batch in batches for table in batch.column(0))
+        if (first := next(tables, None)) is not None:
+            yield pa.RecordBatch.from_pydict({"packed": pa.array([pack(reduce(merge, tables, first))], pa.binary())})
+
+    tables = df.toDF("packed")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        parts = math.ceil(parts / MERGED)
+        tables = tables.repartition(parts).mapInArrow(merged, "packed binary")
+        if parts == 1:
+            break
+    found = tables.collect()
+    return unpack(found[0]["packed"]) if found else np.zeros(size, dtype)
 
 
 def _slots(ids: np.ndarray) -> np.ndarray:

@@ -7,10 +7,13 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from postwatch.llm import bpe, exact, mixing, near, passages, pii, quality, shards
+from postwatch.llm.tables import gather, pack
 from postwatch.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, node long"
@@ -310,3 +313,27 @@ def test_long_words_have_hashes_of_their_own():
     assert found[0] == found[2] and len(set(found.tolist())) == 3
     lower, _ = word_hashes([f"{word} {other}", word, word.upper()], lower=True)
     assert lower[0] == lower[2] == lower[3] != lower[1]
+
+
+def test_texts_meet_once_for_all_shingles_that_the_same_texts_share(spark):
+    # Shingles 1 to 3 stand in nodes 10 and 20, shingle 4 also in node 30, and shingle 5 in one component only.
+    places = {1: [10, 20], 2: [10, 20], 3: [10, 20], 4: [10, 20, 30], 5: [20, 30]}
+    labels = {10: 1, 20: 2, 30: 2}
+    rows = [(token, node, 1, node, labels[node]) for token, nodes in places.items() for node in nodes]
+    found = near._lists(spark.createDataFrame(rows, "token long, node long, matches int, id long, label long")).collect()
+    assert sorted((r.node, r.label, r.tokens) for r in found) == [(10, 1, 1), (10, 1, 3), (20, 2, 1), (20, 2, 3), (30, 2, 1)]
+    assert len({(r.list, r.main) for r in found}) == 2
+
+
+def test_tables_are_gathered_in_the_worker_processes_of_other_steps(spark):
+    def parent(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"parent": [os.getppid()]})
+
+    one = pack(np.zeros(1, np.int64))
+    tables = spark.range(40).select(F.lit(one).alias("table")).repartition(4)
+    found = gather(tables, "int64", 1, lambda a, b: np.full(1, os.getppid()))
+    assert found.tolist() == [spark.range(1).mapInArrow(parent, "parent long").first().parent]
+    ones = spark.range(40).select(F.lit(pack(np.ones(3, np.int64))).alias("table"))
+    assert gather(ones, "int64", 3, np.add).tolist() == [40, 40, 40]
+    assert gather(ones.where("false"), "int64", 3, np.add).tolist() == [0, 0, 0]
