@@ -1,10 +1,10 @@
 """Words, hashtag occurrences and sliding-window hashtag counts.
 
 Sliding windows are computed from 10-second panes: occurrences are first counted per
-(hashtag, pane), with map-side partial aggregation, and only those pane counts are
-fanned out to the windows that contain them. A hot hashtag is spread over its panes
-and windows instead of landing in one task, and the fan-out works on counts, not on
-raw occurrences.
+(hashtag, pane), with map-side partial aggregation. A hashtag's window count changes only
+where one of its panes enters or leaves the windows, so these changes are shuffled and
+added up, and the windows between two changes are written out last, without a shuffle of
+their own. A hot hashtag is spread over its panes and then over its hours.
 """
 
 from __future__ import annotations
@@ -59,13 +59,24 @@ def pane_counts(occurrences: DataFrame, time_col: str, slide_seconds: int = SLID
 def windows_from_panes(panes: DataFrame, window_seconds: int = WINDOW_SECONDS,
                        slide_seconds: int = SLIDE_SECONDS, key: str = "hashtag",
                        value: str = "n") -> DataFrame:
-    """Sum pane values into every window [end - length, end) that covers the pane."""
+    """Sum pane values, all above zero, into every window [end - length, end) that covers the pane."""
     _check_window(window_seconds, slide_seconds)
     step, span = slide_seconds * _US, window_seconds * _US
-    ends = F.sequence(F.col("pane_us") + F.lit(step), F.col("pane_us") + F.lit(span), F.lit(step))
-    fanned = panes.select(F.col(key), F.col(value), F.explode(ends).alias("end_us"))
-    return (fanned.groupBy("end_us", key).agg(F.sum(value).alias("counts"))
-            .select(F.timestamp_micros("end_us").alias("window_end"), F.col(key), F.col("counts")))
+    # Changes are added up within stretches of 360 windows (an hour of ten-second slides).
+    stretch = F.lit(360 * step)
+    first, last = F.col("pane_us") + F.lit(step), F.col("pane_us") + F.lit(span)
+    stretches = F.sequence(first - F.pmod(first, stretch), last - F.pmod(last, stretch), stretch)
+    covered = panes.select(F.col(key), F.col(value), first.alias("enters"), (last + F.lit(step)).alias("leaves"),
+                           F.explode(stretches).alias("stretch"))
+    changes = covered.select(key, "stretch", F.inline(F.array(
+        F.struct(F.greatest("enters", "stretch").alias("end_us"), F.col(value).alias("change")),
+        F.struct(F.least("leaves", F.col("stretch") + stretch).alias("end_us"), (-F.col(value)).alias("change")))))
+    by_end = Window.partitionBy(key, "stretch").orderBy("end_us")
+    counts = changes.select(key, "end_us", F.sum("change").over(by_end).alias("counts"), F.lead("end_us").over(by_end).alias("next_us"))
+    ends = F.sequence(F.col("end_us"), F.greatest("end_us", F.col("next_us") - F.lit(step)), F.lit(step))
+    return (counts.where((F.col("counts") > 0) & (F.col("next_us") > F.col("end_us")))
+            .select(F.explode(ends).alias("window_us"), key, "counts")
+            .select(F.timestamp_micros("window_us").alias("window_end"), F.col(key), F.col("counts")))
 
 
 def sliding_counts(occurrences: DataFrame, time_col: str = "created_at",

@@ -44,9 +44,10 @@ def _changes(spark: SparkSession, table: str, columns: str) -> Callable[[DataFra
 
     def write(changed: DataFrame, batch_id: int, time_col: str) -> None:
         rows = changed.withColumn("hour", _hour(F.col(time_col))).withColumn("batch", F.lit(batch_id).cast("long"))
+        # Each ten minutes of post time go to one task, so an hour's folder gets a few files, not one from every task.
+        rows = rows.select(*spark.table(table).columns).repartition(X.floor_to_seconds(time_col, 600))
         # The overwrite mode belongs to this statement, so the session's own setting stays as it is.
-        changed.sparkSession.sql(f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}",
-                                 rows=rows.select(*spark.table(table).columns).hint("rebalance", "hour"))
+        changed.sparkSession.sql(f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}", rows=rows)
 
     return write
 
@@ -63,10 +64,17 @@ def _latest_counts(changes: str) -> str:
 
 
 def _sliding(panes: str) -> str:
-    """Window counts from pane counts."""
-    ends = f"sequence(window_end, window_end + INTERVAL {WINDOW_SECONDS - SLIDE_SECONDS} SECONDS, INTERVAL {SLIDE_SECONDS} SECONDS)"
-    return (f"SELECT end AS window_end, hashtag, sum(counts) AS counts FROM (SELECT explode({ends}) AS end, hashtag, counts "
-            f"FROM ({panes})) GROUP BY end, hashtag")
+    """Window counts from pane counts, as windows_from_panes makes them: changes are added up, then windows written out."""
+    slide, length, stretch = (f"INTERVAL {n} SECONDS" for n in (SLIDE_SECONDS, WINDOW_SECONDS, 360 * SLIDE_SECONDS))
+    start = lambda end: f"timestamp_seconds(unix_seconds({end}) - pmod(unix_seconds({end}), {360 * SLIDE_SECONDS}))"
+    stretches = f"sequence({start('window_end')}, {start(f'window_end + {length} - {slide}')}, {stretch})"
+    changes = (f"SELECT hashtag, stretch, inline(array(struct(greatest(window_end, stretch) AS end, counts AS change), "
+               f"struct(least(window_end + {length}, stretch + {stretch}) AS end, -counts AS change))) "
+               f"FROM (SELECT *, explode({stretches}) AS stretch FROM ({panes}))")
+    counts = (f"SELECT hashtag, end, sum(change) OVER by_end AS counts, lead(end) OVER by_end AS next FROM ({changes}) "
+              "WINDOW by_end AS (PARTITION BY hashtag, stretch ORDER BY end)")
+    return (f"SELECT explode(sequence(end, greatest(end, next - {slide}), {slide})) AS window_end, hashtag, counts "
+            f"FROM ({counts}) WHERE counts > 0 AND next > end")
 
 
 def _ranked(counts: str) -> str:
@@ -91,10 +99,11 @@ def _changed_windows(spark: SparkSession, changes: str, batch_id: int, tasks: in
     touched = panes.where(F.col("batch") == batch_id).select("window_end").distinct()
     touched = touched.select(F.explode(F.sequence(end, end + reach, step)).alias("window_end")).distinct()
     parts = touched.select(F.explode(F.sequence(end - reach, end, step)).alias("window_end")).distinct()
-    latest = (panes.join(parts.withColumn("hour", _hour(end)), ["hour", "window_end"], "left_semi")
+    # Both have at most one row for every ten seconds of post time, however many posts there are.
+    latest = (panes.join(F.broadcast(parts.withColumn("hour", _hour(end))), ["hour", "window_end"], "left_semi")
               .groupBy("window_end", "hashtag").agg(F.max_by("counts", "batch").alias("n")))
     counts = H.windows_from_panes(latest.select("hashtag", "n", F.unix_micros(end - step).alias("pane_us")))
-    counts = counts.join(touched, "window_end", "left_semi")
+    counts = counts.join(F.broadcast(touched), "window_end", "left_semi")
     ranked = H.rank_hashtags(counts.repartition(tasks, "window_end") if tasks else counts)
     return ranked.select(F.col("hashtag").alias("popular_hashtag_name"), "counts", "window_end", "rank")
 

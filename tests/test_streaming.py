@@ -97,6 +97,15 @@ def test_streams_keep_panes(spark):
     assert rollups._changed_windows(spark, f"{view}_changes", 0, 5).rdd.getNumPartitions() == 5
 
 
+def test_changes_of_an_hour_are_written_to_few_files(spark):
+    view = f"{scratch_database(spark, 's')}.trending"
+    ckpt = work_path(spark, "ck")
+    many = [tweet(i, i, i, f"bitcoin #tag{i}") for i in range(100)]
+    replay(spark, lambda s: rollups.start_trending_hashtags(core.watched_hashtags(s), view, ckpt, AVAILABLE_NOW), [many])
+    assert spark.table(f"{view}_changes").count() == 100
+    assert len(spark.table(f"{view}_changes").inputFiles()) == 1
+
+
 def test_sliding_and_batch_counts_stream(spark):
     db = scratch_database(spark, "s")
     checkpoints = work_path(spark, "ck"), work_path(spark, "ck")

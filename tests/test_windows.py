@@ -34,6 +34,22 @@ def test_sliding_counts_example(spark):
     assert sum(got.values()) == 30 * len(EXAMPLE)
 
 
+def test_windows_are_written_out_after_the_last_shuffle(spark):
+    # Made-up panes around full hours, some next to each other, some with gaps, and one without a hashtag.
+    panes = [(tag, 1_709_510_400 + 10 * at, n) for tag, step in (("#a", 1), ("#b", 7), (None, 31)) for n, at in enumerate(range(300, 800, step), 1)]
+    rows = spark.createDataFrame(panes, "hashtag string, s long, n long").select("hashtag", (F.col("s") * 1_000_000).alias("pane_us"), "n")
+    for length, slide in ((300, 10), (7200, 10), (10, 10)):
+        want = {}
+        for tag, start, n in panes:
+            for end in range(start + slide, start + length + 1, slide):
+                want[end, tag] = want.get((end, tag), 0) + n
+        counts = H.windows_from_panes(rows, length, slide)
+        found = counts.select(F.unix_seconds("window_end").alias("end"), "hashtag", "counts").collect()
+        assert len(found) == len(want) and {(r.end, r.hashtag): r.counts for r in found} == want
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence") < plan.index("Window")
+
+
 def test_sliding_counts_zeros(spark):
     occ = occurrences(spark, EXAMPLE)
     start = (T0 + timedelta(seconds=300)).strftime("%Y-%m-%d %H:%M:%SZ")
